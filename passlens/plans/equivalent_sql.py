@@ -401,3 +401,154 @@ LOW_SAMPLE_WEEKS = (
     + """SELECT season, QB, string_agg(CAST(week AS VARCHAR), ', ' ORDER BY week) AS weeks, count(*) AS n_weeks
 FROM weekly WHERE attempts < 10 GROUP BY ALL"""
 )
+
+_WEEKLY_CTE = """, weekly AS (
+  SELECT season, passer_player_name AS QB, week, avg(epa) AS epa_per_play, avg(success) AS success_rate,
+    coalesce(sum(pass_attempt), 0)::BIGINT AS attempts
+  FROM dropbacks WHERE season BETWEEN 2016 AND 2025 AND season_type = 'REG' AND week BETWEEN 1 AND 18
+  GROUP BY ALL
+)
+"""
+
+WEEKLY_BREAKDOWN = (
+    _ALL_SEASONS
+    + _WEEKLY_CTE
+    + _AVERAGES
+    + """, pick AS (SELECT (SELECT QB FROM top WHERE rank = 1) AS QB, (SELECT max(season) FROM summary) AS season)
+SELECT w.season, w.QB, w.week, w.epa_per_play, w.success_rate, w.attempts, w.attempts < 10 AS low_sample
+FROM weekly w JOIN pick p ON w.QB = p.QB AND w.season = p.season"""
+)
+
+# --- names versus identities -----------------------------------------------------
+
+PASSER_SUMMARY_BY_ID = (
+    "WITH "
+    + _DROPBACKS
+    + """
+SELECT season, passer_player_id AS player_id, posteam AS Team, coalesce(sum(pass_attempt), 0)::BIGINT AS attempts,
+  count(*) AS dropbacks, avg(epa) AS epa_per_play, avg(success) AS success_rate, avg(cpoe) AS cpoe,
+  list_sort(list_distinct(list(passer_player_name))) AS names
+FROM dropbacks
+WHERE season BETWEEN 2016 AND 2025 AND season_type = 'REG' AND week BETWEEN 1 AND 18
+  AND passer_player_id IS NOT NULL AND posteam IS NOT NULL
+GROUP BY ALL HAVING coalesce(sum(pass_attempt), 0) >= 150"""
+)
+
+SHARED_PASSER_NAMES = (
+    "WITH "
+    + _DROPBACKS
+    + """
+SELECT season, passer_player_name AS QB, count(DISTINCT passer_player_id) AS n_ids,
+  list_sort(list_distinct(list(passer_player_id) FILTER (WHERE passer_player_id IS NOT NULL))) AS player_ids,
+  count(*) AS dropbacks
+FROM dropbacks GROUP BY ALL HAVING count(DISTINCT passer_player_id) >= 2"""
+)
+
+TRADED_PASSERS = (
+    "WITH "
+    + _DROPBACKS
+    + """
+SELECT season, passer_player_name AS QB, list_sort(list_distinct(list(posteam))) AS teams,
+  count(DISTINCT posteam) AS n_teams, count(*) AS dropbacks
+FROM dropbacks WHERE posteam IS NOT NULL GROUP BY ALL HAVING count(DISTINCT posteam) >= 2"""
+)
+
+# --- league profiles and box scores ------------------------------------------------
+
+PRESSURE_BY_SEASON = (
+    "WITH "
+    + _DROPBACKS
+    + """
+SELECT season, season_type, count(*) AS dropbacks, avg(pressured::DOUBLE) AS pressure_rate,
+  avg(epa) FILTER (WHERE NOT pressured) AS epa_clean, avg(epa) FILTER (WHERE pressured) AS epa_pressure,
+  avg(epa) FILTER (WHERE NOT pressured) - avg(epa) FILTER (WHERE pressured) AS pressure_drop
+FROM dropbacks GROUP BY ALL"""
+)
+
+WEEKLY_LEAGUE_AVERAGE = (
+    "WITH "
+    + _DROPBACKS
+    + """
+SELECT season, season_type, week, count(*) AS dropbacks, count(DISTINCT passer_player_name) AS passers,
+  avg(epa) AS epa_per_play, avg(success) AS success_rate
+FROM dropbacks GROUP BY ALL"""
+)
+
+PASSER_GAME_LOG = (
+    "WITH "
+    + _DROPBACKS
+    + """
+SELECT game_id, passer_player_name AS QB, posteam, min(season) AS season, min(week) AS week,
+  coalesce(sum(pass_attempt), 0)::BIGINT AS attempts, count(*) AS dropbacks, sum(epa) AS epa_total,
+  avg(epa) AS epa_per_play, avg(success) AS success_rate, avg(complete_pass) AS completion_pct,
+  coalesce(sum(touchdown), 0)::BIGINT AS touchdowns, coalesce(sum(interception), 0)::BIGINT AS interceptions,
+  coalesce(sum(sack), 0)::BIGINT AS sacks
+FROM dropbacks GROUP BY ALL"""
+)
+
+# --- the raw feed ----------------------------------------------------------------------
+
+PLAYS_QUALITY_REPORT = """
+WITH total AS (SELECT count(*) AS n FROM plays),
+copies AS (
+  SELECT count(*) - 1 AS extra FROM plays
+  GROUP BY game_id, play_id, play_seq, ingested_at, season, week, season_type, qtr, posteam, defteam, play_type,
+    passer_player_name, passer_player_id, pass_attempt, qb_scramble, sack, complete_pass, interception, touchdown,
+    epa, cpoe, air_yards, yards_after_catch, was_pressure, time_to_throw, "desc"
+),
+per_play AS (SELECT count(DISTINCT ingested_at) AS times FROM plays GROUP BY game_id, play_id),
+firsts AS (SELECT game_id, min(ingested_at) AS first_at FROM plays GROUP BY game_id),
+counts AS (
+  SELECT 'repeated_delivery' AS rule, (SELECT coalesce(sum(extra), 0) FROM copies) AS rows
+  UNION ALL SELECT 'corrected_play', (SELECT count(*) FROM per_play WHERE times > 1)
+  UNION ALL SELECT 'named_without_id', count(*) FILTER (WHERE passer_player_name IS NOT NULL AND passer_player_id IS NULL) FROM plays
+  UNION ALL SELECT 'name_untrimmed', count(*) FILTER (WHERE regexp_matches(passer_player_name, '^\\s|\\s$')) FROM plays
+  UNION ALL SELECT 'dropback_without_epa', count(*) FILTER (WHERE (pass_attempt = 1 OR qb_scramble = 1) AND epa IS NULL) FROM plays
+  UNION ALL SELECT 'dropback_without_team', count(*) FILTER (WHERE (pass_attempt = 1 OR qb_scramble = 1) AND posteam IS NULL) FROM plays
+  UNION ALL SELECT 'late_delivery', count(*) FROM plays p JOIN firsts f USING (game_id)
+    WHERE epoch_us(p.ingested_at) - epoch_us(f.first_at) > 86400000000
+)
+SELECT rule, rows::BIGINT AS rows, rows / (SELECT n FROM total)::DOUBLE AS share FROM counts"""
+
+LATE_PLAY_AUDIT = """
+WITH firsts AS (SELECT game_id, min(ingested_at) AS first_at FROM plays GROUP BY game_id),
+per_play AS (SELECT game_id, play_id, count(DISTINCT ingested_at) AS times FROM plays GROUP BY ALL)
+SELECT p.game_id, count(*) AS deliveries, count(DISTINCT p.play_id) AS plays,
+  min(p.ingested_at) AS first_ingested_at, max(p.ingested_at) AS last_ingested_at,
+  count(*) FILTER (WHERE epoch_us(p.ingested_at) - epoch_us(f.first_at) > 86400000000) AS late_rows,
+  (SELECT count(*) FROM per_play q WHERE q.game_id = p.game_id AND q.times > 1) AS corrected_plays,
+  CAST(floor((epoch_us(max(p.ingested_at)) - epoch_us(min(p.ingested_at))) / 1000000) AS BIGINT) AS max_delay_seconds
+FROM plays p JOIN firsts f USING (game_id) GROUP BY p.game_id"""
+
+QUARANTINE_BAD_PLAYS = """
+SELECT game_id, play_id, ingested_at,
+  CASE WHEN season NOT BETWEEN 2016 AND 2025 THEN 'season'
+       WHEN week NOT BETWEEN 1 AND 22 THEN 'week'
+       WHEN season_type IS NULL OR season_type NOT IN ('REG', 'POST') THEN 'season_type'
+       ELSE 'flag' END AS reason
+FROM plays
+WHERE season NOT BETWEEN 2016 AND 2025 OR week NOT BETWEEN 1 AND 22
+  OR season_type IS NULL OR season_type NOT IN ('REG', 'POST')
+  OR pass_attempt NOT IN (0, 1) OR qb_scramble NOT IN (0, 1) OR sack NOT IN (0, 1)
+  OR complete_pass NOT IN (0, 1) OR interception NOT IN (0, 1) OR touchdown NOT IN (0, 1)"""
+
+INGEST_PLAYS = """
+SELECT game_id, play_id, play_seq, ingested_at, season, week, season_type, qtr, posteam, defteam, play_type,
+  passer_player_name, passer_player_id, pass_attempt, qb_scramble, sack, complete_pass, interception, touchdown,
+  CASE WHEN isnan(epa) THEN NULL ELSE epa END AS epa, CASE WHEN isnan(cpoe) THEN NULL ELSE cpoe END AS cpoe,
+  CASE WHEN isnan(air_yards) THEN NULL ELSE air_yards END AS air_yards,
+  CASE WHEN isnan(yards_after_catch) THEN NULL ELSE yards_after_catch END AS yards_after_catch,
+  was_pressure, CASE WHEN isnan(time_to_throw) THEN NULL ELSE time_to_throw END AS time_to_throw, "desc"
+FROM plays"""
+
+MERGE_PLAY_CORRECTIONS = CURRENT_PLAYS
+
+EXPORT_REPORT_CSV = _ALL_SEASONS + f"SELECT {_REPORT_COLUMNS} FROM summary"
+
+REFRESH_SEASON_SUMMARIES = (
+    "SELECT 'regular' AS game_type, * FROM ("
+    + PASSER_SUMMARY_ALL_SEASONS
+    + ") r UNION ALL SELECT 'postseason' AS game_type, * FROM ("
+    + PASSER_SUMMARY_POSTSEASON
+    + ") p"
+)

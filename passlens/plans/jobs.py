@@ -16,11 +16,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from passlens.operators import dropbacks as db
-from passlens.operators import efficiency, league, records, report, trends
+from passlens.operators import efficiency, identity, league, profiles, quality, records, report, sketches, trends
 from passlens.operators.lookups import season_headshots, team_lookup
+from passlens.plans import refresh, workspace
 from passlens.plans.summary import ALL_SEASONS, passer_summary
-from passlens.sources.curation import current_plays
-from passlens.sources.tables import Tables
+from passlens.schemas import SUMMARY
+from passlens.sources.curation import current_plays, merge_into_current
+from passlens.sources.export import export_csv, read_csv_export
+from passlens.sources.ingest import ingest_plays, read_season_table, write_season_partitions
+from passlens.sources.tables import Tables, table_path
+from passlens.streaming import live, upsert
 
 
 def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -227,3 +232,130 @@ def weekly_breakdown_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     season of the all-seasons summary."""
     pick = trends.default_passer_season(_all_seasons(spark, tables_dir))
     return trends.weekly_breakdown(weekly_stats_job(spark, tables_dir), pick)
+
+
+# --- identities, profiles and box scores ------------------------------------
+
+
+def passer_summary_by_id_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return identity.passer_summary_by_id(_dropbacks(spark, tables_dir))
+
+
+def shared_passer_names_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return identity.shared_passer_names(_dropbacks(spark, tables_dir))
+
+
+def traded_passers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return identity.traded_passers(_dropbacks(spark, tables_dir))
+
+
+def pressure_by_season_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.pressure_by_season(_dropbacks(spark, tables_dir))
+
+
+def weekly_league_average_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.weekly_league_average(_dropbacks(spark, tables_dir))
+
+
+def passer_game_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.passer_game_log(_dropbacks(spark, tables_dir))
+
+
+def approx_epa_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_epa_quantiles(_dropbacks(spark, tables_dir))
+
+
+def approx_distinct_passers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_distinct_passers(_dropbacks(spark, tables_dir))
+
+
+# --- the raw feed: quality, ingestion and curation ---------------------------
+
+
+def plays_quality_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.plays_quality_report(Tables(spark, tables_dir).plays())
+
+
+def late_play_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.late_play_audit(Tables(spark, tables_dir).plays())
+
+
+def quarantine_bad_plays_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the rows that fail a domain check to a quarantine table (and
+    the valid rows to a checked table) and return the quarantined rows."""
+    out = workspace.job_dir(spark, "quarantine_bad_plays")
+    good, bad = quality.split_bad_plays(Tables(spark, tables_dir).plays())
+    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
+    write_season_partitions(good, f"{out}/checked_plays")
+    return spark.read.parquet(f"{out}/quarantine")
+
+
+def ingest_plays_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the plays file into a season-partitioned table in the shared
+    workspace and return the table as written."""
+    out = workspace.job_dir(spark, "ingest_plays")
+    return ingest_plays(spark, table_path(tables_dir, "plays"), f"{out}/plays")
+
+
+def merge_play_corrections_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the plays feed into a new curated current-plays table and
+    return the curated table."""
+    out = workspace.job_dir(spark, "merge_play_corrections")
+    plays = Tables(spark, tables_dir).plays()
+    merge_into_current(spark, plays, f"{out}/current_plays", f"{out}/staging", reuse_staging=False)
+    return read_season_table(spark, f"{out}/current_plays")
+
+
+def export_report_csv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the all-seasons report to CSV and return it as read back."""
+    out = workspace.job_dir(spark, "export_report_csv")
+    rows = report.report_columns(_all_seasons(spark, tables_dir))
+    export_csv(rows, f"{out}/report_csv")
+    return read_csv_export(spark, f"{out}/report_csv", rows.schema)
+
+
+def refresh_season_summaries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the regular-season and postseason summaries of every season
+    into a table partitioned by season and game type, and return it."""
+    out = workspace.job_dir(spark, "refresh_season_summaries")
+    t = Tables(spark, tables_dir)
+    return refresh.refresh_season_summaries(
+        spark, current_plays(t.plays()), t.schedules(), t.rosters(), t.teams(), f"{out}/summaries"
+    )
+
+
+# --- streams -----------------------------------------------------------------
+
+
+def _stream(spark: SparkSession, tables_dir: str, job: str, views: dict) -> str:
+    state = workspace.job_dir(spark, job)
+    upsert.run_upsert_stream(spark, table_path(tables_dir, "plays"), state, views)
+    return state
+
+
+def stream_plays_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    state = _stream(spark, tables_dir, "stream_plays_upsert", {})
+    return upsert.read_current(spark, state)
+
+
+def stream_passer_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    view = live.summary_view(t.schedules(), t.rosters(), t.teams())
+    state = _stream(spark, tables_dir, "stream_passer_summary", {"passer_summary": view})
+    return upsert.read_view(spark, state, "passer_summary", SUMMARY.fieldNames())
+
+
+def stream_weekly_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    state = _stream(spark, tables_dir, "stream_weekly_stats", {"weekly_stats": live.weekly_view})
+    return upsert.read_view(spark, state, "weekly_stats", live.WEEKLY_COLUMNS)
+
+
+def stream_game_starters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    state = _stream(spark, tables_dir, "stream_game_starters", {"game_starters": live.starters_view})
+    return upsert.read_view(spark, state, "game_starters", live.STARTER_COLUMNS)
+
+
+def stream_passer_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    view = live.records_view(Tables(spark, tables_dir).schedules())
+    state = _stream(spark, tables_dir, "stream_passer_records", {"passer_records": view})
+    return upsert.read_view(spark, state, "passer_records", live.RECORD_COLUMNS)

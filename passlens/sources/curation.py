@@ -6,10 +6,13 @@ with a corrected EPA. The current version of a play is its latest delivery.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from passlens import schemas
 from passlens.schemas import PLAY_KEY
+from passlens.sources import storage
+from passlens.sources.ingest import read_season_table, write_season_partitions
 
 
 def current_plays(deliveries: DataFrame) -> DataFrame:
@@ -28,3 +31,45 @@ def current_plays(deliveries: DataFrame) -> DataFrame:
         .where(F.col("_delivery_rank") == 1)
         .drop("_delivery_rank")
     )
+
+
+# The curated table is partitioned by season and week, which the game id
+# fixes for every delivery of a play, so a merge rewrites only the weeks
+# that its rows belong to.
+CURATED_PARTITIONS = ("season", "week")
+
+
+def merge_into_current(
+    spark: SparkSession, updates: DataFrame, table_path: str, staging_path: str, reuse_staging: bool = False
+) -> DataFrame:
+    """Upsert deliveries into the curated current-plays table at
+    ``table_path`` and return the (season, week) partitions rewritten.
+
+    An incoming row replaces the stored row of its play only when it was
+    ingested later, and is inserted when the play is new; so merging the
+    same rows again, older rows, or the rows in any order or split leaves
+    the same table. Only the weeks that hold incoming rows are read and
+    rewritten: every delivery of a play carries the season and week of its
+    game, so a play's stored version lives in the same partition.
+
+    The merged weeks are first written to ``staging_path`` and then swapped
+    into the table with a dynamic partition overwrite. With
+    ``reuse_staging`` a completed staging copy from an earlier, interrupted
+    attempt is used as it is, so a retry after a failure part-way through
+    the swap cannot lose stored rows.
+    """
+    parts = list(CURATED_PARTITIONS)
+    if not (reuse_staging and storage.is_complete(spark, staging_path)):
+        incoming = current_plays(updates.select(*schemas.PLAYS.fieldNames()))
+        if storage.exists(spark, table_path):
+            stored = read_season_table(spark, table_path)
+            # At most one row per season and week of the ten seasons.
+            touched = F.broadcast(updates.select(*parts).distinct())
+            affected = stored.join(touched, on=parts, how="left_semi")
+            merged = current_plays(affected.unionByName(incoming))
+        else:
+            merged = incoming
+        write_season_partitions(merged, staging_path, CURATED_PARTITIONS)
+    staged = read_season_table(spark, staging_path)
+    write_season_partitions(staged, table_path, CURATED_PARTITIONS)
+    return staged.select(*parts).distinct()
