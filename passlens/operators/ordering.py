@@ -19,27 +19,28 @@ _PART_BITS = 33  # monotonically_increasing_id keeps the partition index above b
 
 def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Add ``name``: the 1-based position of each row when ``df`` is sorted
-    by ``order``. The order must be total (end it with a unique key) for the
-    positions to be reproducible.
+    by ``order``. The order must be total (end it with a unique key), so
+    that every computation of a partition sorts its rows the same way.
 
-    The sorted, tagged rows are checkpointed to the session's checkpoint
-    folder, so the counts and the rows they are added to come from the same
-    materialized partitions, and the lineage behind them is cut.
+    The input is checkpointed to the session's checkpoint folder first: the
+    range partitioner samples its input before the shuffle, and reading the
+    sample from the checkpoint spares computing the input twice. The counts
+    and the rows they are added to then share one range shuffle.
     """
-    tagged = (
-        df.repartitionByRange(*order)
+    ranged = (
+        df.checkpoint(eager=True)
+        .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_row_id", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
     part = F.shiftright(F.col("_row_id"), _PART_BITS)
-    counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
+    counts = ranged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
     # One row per partition: small by construction.
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
     local = F.col("_row_id") - F.shiftleft(F.col("_part"), _PART_BITS)
     return (
-        tagged.join(F.broadcast(offsets), part == F.col("_part"), "inner")
+        ranged.join(F.broadcast(offsets), part == F.col("_part"), "inner")
         .withColumn(name, (F.col("_offset") + local + F.lit(1)).cast("int"))
         .drop("_row_id", "_part", "_offset")
     )

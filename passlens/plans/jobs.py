@@ -16,12 +16,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from passlens.operators import dropbacks as db
-from passlens.operators import efficiency, identity, league, profiles, quality, records, report, sketches, trends
+from passlens.operators import adjustment, completion, efficiency, identity, league, profiles, quality, records, report, sketches, trends
 from passlens.operators.lookups import season_headshots, team_lookup
 from passlens.plans import refresh, workspace
-from passlens.plans.summary import ALL_SEASONS, passer_summary
+from passlens.plans.summary import ALL_SEASONS, DEFAULT_SEASONS, passer_summary
 from passlens.schemas import SUMMARY
-from passlens.sources.curation import current_plays, merge_into_current
+from passlens.sources.curation import current_plays, current_plays_in_seasons, merge_into_current
 from passlens.sources.export import export_csv, read_csv_export
 from passlens.sources.ingest import ingest_plays, read_season_table, write_season_partitions
 from passlens.sources.tables import Tables, table_path
@@ -34,7 +34,8 @@ def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _summary(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return passer_summary(current_plays(t.plays()), t.schedules(), t.rosters(), t.teams(), **params)
+    current = current_plays_in_seasons(t.plays(), params.get("seasons", DEFAULT_SEASONS))
+    return passer_summary(current, t.schedules(), t.rosters(), t.teams(), **params)
 
 
 def _dropbacks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -214,7 +215,8 @@ def passer_context_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _regular_dropbacks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = db.filter_seasons(_dropbacks(spark, tables_dir), ALL_SEASONS)
+    current = current_plays_in_seasons(Tables(spark, tables_dir).plays(), ALL_SEASONS)
+    rows = db.filter_seasons(db.dropbacks(current), ALL_SEASONS)
     return db.filter_games(rows, db.REGULAR, db.DEFAULT_WEEKS)
 
 
@@ -359,3 +361,20 @@ def stream_passer_records_job(spark: SparkSession, tables_dir: str) -> DataFrame
     view = live.records_view(Tables(spark, tables_dir).schedules())
     state = _stream(spark, tables_dir, "stream_passer_records", {"passer_records": view})
     return upsert.read_view(spark, state, "passer_records", live.RECORD_COLUMNS)
+
+
+# --- models ----------------------------------------------------------------------
+
+
+def opponent_adjusted_epa_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passer and defense effects fitted on 2025 regular-season dropbacks of
+    weeks 1-18."""
+    current = current_plays_in_seasons(Tables(spark, tables_dir).plays(), DEFAULT_SEASONS)
+    rows = db.filter_games(db.filter_dropbacks(db.filter_seasons(current, DEFAULT_SEASONS)), db.REGULAR, db.DEFAULT_WEEKS)
+    return adjustment.opponent_adjusted_epa(rows)
+
+
+def expected_completion_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the expected-completion model on thrown passes of all current
+    plays and score every thrown pass."""
+    return completion.expected_completion(_current(spark, tables_dir))

@@ -6,6 +6,8 @@ with a corrected EPA. The current version of a play is its latest delivery.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +35,38 @@ def current_plays(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def current_plays_in_seasons(deliveries: DataFrame, seasons: Iterable[int] | None) -> DataFrame:
+    """The current plays whose current version belongs to ``seasons``; the
+    same rows as filtering ``current_plays(deliveries)`` by season, but
+    without reading every season in full.
+
+    Deliveries of the chosen seasons are read with the season filter pushed
+    to the scan and reduced to their latest version. A play's latest
+    delivery could still lie in another season, so the other seasons are
+    read with the play key and arrival time only (three narrow columns),
+    reduced to each play's latest arrival there, and every candidate with a
+    later delivery elsewhere is dropped by an anti join. Both sides are
+    hash-partitioned on the play key, so the anti join adds no shuffle of
+    the wide rows.
+    """
+    if seasons is None:
+        return current_plays(deliveries)
+    chosen = sorted({int(s) for s in seasons})
+    if not chosen:
+        raise ValueError("at least one season must be selected")
+    in_chosen = F.col("season").isin(chosen)
+    candidates = current_plays(deliveries.where(in_chosen))
+    elsewhere = (
+        deliveries.where(~in_chosen | F.col("season").isNull())
+        .groupBy(*PLAY_KEY)
+        .agg(F.max("ingested_at").alias("_latest_elsewhere"))
+    )
+    c, e = candidates.alias("c"), elsewhere.alias("e")
+    superseded = [F.col(f"c.{k}") == F.col(f"e.{k}") for k in PLAY_KEY]
+    superseded.append(F.col("e._latest_elsewhere") > F.col("c.ingested_at"))
+    return c.join(e, on=superseded, how="left_anti")
+
+
 # The curated table is partitioned by season and week, which the game id
 # fixes for every delivery of a play, so a merge rewrites only the weeks
 # that its rows belong to.
