@@ -93,7 +93,7 @@ def read_rosters(spark: SparkSession, path: str, seasons: Iterable[int] | None =
     try:
         df = _read(spark, path, schemas.ROSTERS)
     except AnalysisException as exc:
-        if getattr(exc, "getErrorClass", lambda: None)() == "PATH_NOT_FOUND" or "PATH_NOT_FOUND" in str(exc):
+        if exc.getCondition() == "PATH_NOT_FOUND":
             return _empty(spark, schemas.ROSTERS)
         raise
     return _with_seasons(df, seasons)
