@@ -289,7 +289,7 @@ def quarantine_bad_plays_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     good, bad = quality.split_bad_plays(Tables(spark, tables_dir).plays())
     bad.write.mode("overwrite").parquet(f"{out}/quarantine")
     write_season_partitions(good, f"{out}/checked_plays")
-    return spark.read.parquet(f"{out}/quarantine")
+    return spark.read.schema(bad.schema).parquet(f"{out}/quarantine")
 
 
 def ingest_plays_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -344,23 +344,23 @@ def stream_passer_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame
     t = Tables(spark, tables_dir)
     view = live.summary_view(t.schedules(), t.rosters(), t.teams())
     state = _stream(spark, tables_dir, "stream_passer_summary", {"passer_summary": view})
-    return upsert.read_view(spark, state, "passer_summary", SUMMARY.fieldNames())
+    return upsert.read_view(spark, state, "passer_summary", SUMMARY)
 
 
 def stream_weekly_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     state = _stream(spark, tables_dir, "stream_weekly_stats", {"weekly_stats": live.weekly_view})
-    return upsert.read_view(spark, state, "weekly_stats", live.WEEKLY_COLUMNS)
+    return upsert.read_view(spark, state, "weekly_stats", live.WEEKLY_SCHEMA)
 
 
 def stream_game_starters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     state = _stream(spark, tables_dir, "stream_game_starters", {"game_starters": live.starters_view})
-    return upsert.read_view(spark, state, "game_starters", live.STARTER_COLUMNS)
+    return upsert.read_view(spark, state, "game_starters", live.STARTER_SCHEMA)
 
 
 def stream_passer_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     view = live.records_view(Tables(spark, tables_dir).schedules())
     state = _stream(spark, tables_dir, "stream_passer_records", {"passer_records": view})
-    return upsert.read_view(spark, state, "passer_records", live.RECORD_COLUMNS)
+    return upsert.read_view(spark, state, "passer_records", live.RECORD_SCHEMA)
 
 
 # --- models ----------------------------------------------------------------------

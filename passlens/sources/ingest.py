@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from passlens import schemas
+from passlens.sources import storage
 from passlens.sources.tables import conform_schema, _with_seasons
 
 
@@ -43,9 +45,13 @@ def write_season_partitions(df: DataFrame, table_path: str, columns: tuple[str,
     )
 
 
-def read_season_table(spark: SparkSession, table_path: str, schema=schemas.PLAYS) -> DataFrame:
-    """Read a season-partitioned table back in its declared column order."""
-    return spark.read.parquet(table_path).select(*schema.fieldNames())
+def read_season_table(spark: SparkSession, table_path: str, schema: T.StructType = schemas.PLAYS) -> DataFrame:
+    """Read a partitioned table back with its declared schema and column
+    order. A table that was never written, or holds no partition yet,
+    reads as empty."""
+    if not storage.exists(spark, table_path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(table_path).select(*schema.fieldNames())
 
 
 def ingest_plays(
