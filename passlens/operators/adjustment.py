@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,53 +56,53 @@ def _lookup(values: dict[str, float], key: Column) -> Column:
     return F.element_at(F.create_map(*pairs), key)
 
 
+_BY_PASSER = Window.partitionBy("QB")
+
+
 class _ReducedSystem:
     """The system in (m, d) left after eliminating the passer effects:
     ``K w = r`` with ``K = D0 - sum_p b_p b_p' / (n_p + lam)``, where
     ``b_p = (n_p, n_p1, ..., n_pT)`` are passer p's dropbacks overall and
-    against each defense."""
+    against each defense.
+
+    ``cells`` carry each passer's totals ``n_p`` and ``s_p`` and are
+    hash-partitioned by passer, so every per-passer sum below is a window
+    inside a partition and each product with K needs one small shuffle (to
+    the defenses)."""
 
     def __init__(self, cells: DataFrame, lam: float):
         self.cells = cells
         self.lam = lam
-        passer = cells.groupBy("QB").agg(F.sum("n").alias("n_p"), F.sum("s").alias("s_p"))
-        self.with_passer = cells.join(passer, on="QB")
-        defense = {
-            r["defteam"]: (float(r["n_t"]), float(r["s_t"]), float(r["q_t"]), float(r["g_t"]))
-            for r in self.with_passer.groupBy("defteam")
-            .agg(
-                F.sum("n").alias("n_t"),
-                F.sum("s").alias("s_t"),
-                # Diagonal and right-hand side corrections from the eliminated passers.
-                F.sum(F.col("n") * F.col("n") / (F.col("n_p") + lam)).alias("q_t"),
-                F.sum(F.col("n") * F.col("s_p") / (F.col("n_p") + lam)).alias("g_t"),
-            )
-            .collect()
-        }
-        totals = passer.agg(
-            F.sum("n_p").alias("N"),
-            F.sum("s_p").alias("S"),
-            F.sum(F.col("n_p") * F.col("n_p") / (F.col("n_p") + lam)).alias("q0"),
-            F.sum(F.col("n_p") * F.col("s_p") / (F.col("n_p") + lam)).alias("g0"),
-        ).first()
+        shrink = F.col("n_p") + F.lit(lam)
+        rows = cells.groupBy("defteam").agg(
+            F.sum("n").alias("n_t"),
+            F.sum("s").alias("s_t"),
+            # Corrections from the eliminated passers, per defense and, summed
+            # over defenses, for the intercept (n_p is the sum of its cells).
+            F.sum(F.col("n") * F.col("n") / shrink).alias("q_t"),
+            F.sum(F.col("n") * F.col("s_p") / shrink).alias("g_t"),
+            F.sum(F.col("n") * F.col("n_p") / shrink).alias("q0_t"),
+        ).collect()
+        defense = {r["defteam"]: r for r in rows}
         self.teams = sorted(defense)
-        self.n_t = [defense[t][0] for t in self.teams]
-        self.total = float(totals["N"] or 0.0)
-        self.rhs = [float(totals["S"]) - float(totals["g0"])] + [defense[t][1] - defense[t][3] for t in self.teams]
-        self.diag = [self.total - float(totals["q0"])] + [
-            defense[t][0] + lam - defense[t][2] for t in self.teams
+        self.n_t = [float(defense[t]["n_t"]) for t in self.teams]
+        self.total = sum(self.n_t)
+        g0 = sum(float(defense[t]["g_t"]) for t in self.teams)
+        q0 = sum(float(defense[t]["q0_t"]) for t in self.teams)
+        s_total = sum(float(defense[t]["s_t"]) for t in self.teams)
+        self.rhs = [s_total - g0] + [float(defense[t]["s_t"]) - float(defense[t]["g_t"]) for t in self.teams]
+        self.diag = [self.total - q0] + [
+            float(defense[t]["n_t"]) + lam - float(defense[t]["q_t"]) for t in self.teams
         ]
 
     def apply(self, v: list[float]) -> list[float]:
         """``K v``, computed over the cells."""
         v0, vt = v[0], dict(zip(self.teams, v[1:]))
-        per_passer = self.with_passer.groupBy("QB", "n_p").agg(
-            F.sum(F.col("n") * _lookup(vt, F.col("defteam"))).alias("_a")
-        )
-        u = per_passer.select("QB", ((F.col("n_p") * F.lit(v0) + F.col("_a")) / (F.col("n_p") + self.lam)).alias("u"))
+        faced = F.sum(F.col("n") * _lookup(vt, F.col("defteam"))).over(_BY_PASSER)
+        u = (F.col("n_p") * F.lit(v0) + faced) / (F.col("n_p") + F.lit(self.lam))
         back = {
             r["defteam"]: float(r["bu"])
-            for r in self.with_passer.join(u, on="QB")
+            for r in self.cells.withColumn("u", u)
             .groupBy("defteam")
             .agg(F.sum(F.col("n") * F.col("u")).alias("bu"))
             .collect()
@@ -144,21 +144,26 @@ def opponent_adjusted_epa(dropbacks: DataFrame, lam: float = RIDGE_PENALTY) -> D
     """Per passer name: dropbacks, raw mean EPA, the fitted passer effect
     and the adjusted EPA per play (intercept plus passer effect).
 
-    ``dropbacks`` must carry ``defteam``. The cells are checkpointed, so the
-    solver's repeated passes read a small materialized table instead of
-    replaying the plays.
+    ``dropbacks`` must carry ``defteam``. The cells, with each passer's
+    totals, are hash-partitioned by passer and checkpointed, so the solver's
+    repeated passes read a small materialized table instead of replaying
+    the plays, and keep that partitioning.
     """
-    cells = effect_cells(dropbacks).checkpoint(eager=True)
+    cells = (
+        effect_cells(dropbacks)
+        .repartition("QB")
+        .withColumn("n_p", F.sum("n").over(_BY_PASSER))
+        .withColumn("s_p", F.sum("s").over(_BY_PASSER))
+        .checkpoint(eager=True)
+    )
     spark = cells.sparkSession
     if cells.isEmpty():
         return spark.createDataFrame([], RESULT_SCHEMA)
     system = _ReducedSystem(cells, float(lam))
     w = _solve(system)
     m, d = w[0], dict(zip(system.teams, w[1:]))
-    per_passer = cells.groupBy("QB").agg(
-        F.sum("n").alias("n_p"),
-        F.sum("s").alias("s_p"),
-        F.sum(F.col("n") * _lookup(d, F.col("defteam"))).alias("_faced"),
+    per_passer = cells.groupBy("QB", "n_p", "s_p").agg(
+        F.sum(F.col("n") * _lookup(d, F.col("defteam"))).alias("_faced")
     )
     effect = (F.col("s_p") - F.col("n_p") * F.lit(m) - F.col("_faced")) / (F.col("n_p") + F.lit(float(lam)))
     return per_passer.select(

@@ -147,6 +147,17 @@ def pressure_split(dropbacks: DataFrame) -> DataFrame:
     )
 
 
+def qualify(stats: DataFrame, min_attempts: int) -> DataFrame:
+    """Keep the (season, QB, Team) rows with at least ``min_attempts``
+    attempts; applied to aggregated rows, like SQL ``HAVING``."""
+    return stats.where(F.col("attempts") >= F.lit(int(min_attempts)))
+
+
+def with_pressure_split(stats: DataFrame, split: DataFrame) -> DataFrame:
+    """Left-join the three pressure-split columns to per-passer stats."""
+    return stats.join(split.select("season", "QB", "Team", *SPLIT_COLUMNS), on=["season", "QB", "Team"], how="left")
+
+
 def qualified_efficiency(dropbacks: DataFrame, min_attempts: int) -> DataFrame:
     """Rounded measures and the pressure split of every (season, QB, Team)
     with at least ``min_attempts`` attempts: the first 19 summary columns.
@@ -154,7 +165,7 @@ def qualified_efficiency(dropbacks: DataFrame, min_attempts: int) -> DataFrame:
     One aggregation computes everything; the threshold applies to the
     aggregated rows (SQL ``HAVING``) before any lookup joins them.
     """
-    grouped = _grouped(dropbacks, with_split=True).where(F.col("attempts") >= F.lit(int(min_attempts)))
+    grouped = qualify(_grouped(dropbacks, with_split=True), min_attempts)
     rounded = {"epa_total", *MEANS}
     cols = [round_half_even(F.col(c), 2).alias(c) if c in rounded else F.col(c) for c in STATS_COLUMNS]
     return grouped.select(*cols, *_split_columns(F.col("_epa_clean"), F.col("_epa_pressure")))

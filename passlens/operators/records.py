@@ -124,6 +124,25 @@ def pivot_records(records: DataFrame) -> DataFrame:
     )
 
 
+def season_records(results: DataFrame) -> DataFrame:
+    """Each passer-season's regular-season and postseason record side by
+    side, straight from the starter results: one aggregation gives what
+    ``pivot_records(win_loss_totals(results))`` gives in two."""
+    totals = results.groupBy("season", "QB").agg(
+        *[
+            F.sum(F.when(F.col("season_type") == kind, F.col(flag))).cast("long").alias(f"_{flag}_{kind}")
+            for kind in ("REG", "POST")
+            for flag in ("w", "l", "t")
+        ]
+    )
+
+    def record(kind: str):
+        w, l, t = (F.col(f"_{flag}_{kind}") for flag in ("w", "l", "t"))
+        return F.when(w.isNotNull(), record_string(w, l, t))
+
+    return totals.select("season", "QB", record("REG").alias("reg_record"), record("POST").alias("post_record"))
+
+
 def team_records(games: DataFrame) -> DataFrame:
     """Win-loss-tie records of every team per season and season type, each
     completed game counting once for each side."""

@@ -20,7 +20,7 @@ from passlens.functions.expressions import DASH, with_default
 from passlens.operators import dropbacks as db
 from passlens.operators.efficiency import qualified_efficiency
 from passlens.operators.lookups import season_headshots, team_lookup
-from passlens.operators.records import passer_records, pivot_records
+from passlens.operators.records import completed_games, game_attempts, game_starters, season_records, starter_results
 
 ALL_SEASONS = tuple(range(2016, 2026))
 DEFAULT_SEASONS = (2025,)
@@ -33,18 +33,27 @@ def _check_seasons(seasons: Iterable[int]) -> list[int]:
     return chosen
 
 
+def with_headshots(stats: DataFrame, headshots: DataFrame) -> DataFrame:
+    """Left-join the season's headshot by player id; a NULL id matches none."""
+    return stats.join(headshots, on=["player_id", "season"], how="left")
+
+
+def with_teams(stats: DataFrame, teams: DataFrame) -> DataFrame:
+    """Left-join the team's logo and colour."""
+    return stats.join(teams.withColumnRenamed("team_abbr", "Team"), on="Team", how="left")
+
+
+def with_records(stats: DataFrame, records: DataFrame) -> DataFrame:
+    """Left-join the passer-season's regular-season and postseason records."""
+    return stats.join(records, on=["season", "QB"], how="left")
+
+
 def enrich_summary(
     efficiency: DataFrame, headshots: DataFrame, teams: DataFrame, records: DataFrame
 ) -> DataFrame:
     """Join the lookups to the qualified efficiency rows and fill defaults:
-    ``""`` for a missing headshot or logo and a dash for a missing record.
-    A NULL player id matches no headshot."""
-    teams_renamed = teams.withColumnRenamed("team_abbr", "Team")
-    out = (
-        efficiency.join(headshots, on=["player_id", "season"], how="left")
-        .join(teams_renamed, on="Team", how="left")
-        .join(records, on=["season", "QB"], how="left")
-    )
+    ``""`` for a missing headshot or logo and a dash for a missing record."""
+    out = with_records(with_teams(with_headshots(efficiency, headshots), teams), records)
     return out.select(
         *[F.col(c) for c in schemas.SUMMARY.fieldNames()[:19]],
         with_default("headshot_url", "").alias("headshot_url"),
@@ -82,5 +91,7 @@ def passer_summary(
     selected = db.filter_games(db.dropbacks(in_seasons), game_type, weeks)
     efficiency = qualified_efficiency(selected, threshold)
     headshots = season_headshots(db.filter_seasons(rosters, chosen))
-    records = pivot_records(passer_records(in_seasons, db.filter_seasons(schedules, chosen)))
+    starters = game_starters(game_attempts(in_seasons))
+    results = starter_results(starters, completed_games(db.filter_seasons(schedules, chosen)))
+    records = season_records(results)
     return enrich_summary(efficiency, headshots, team_lookup(teams), records)

@@ -12,6 +12,18 @@ from passlens.sources import storage
 from passlens.sources.tables import conform_schema, _with_seasons
 
 
+def union_seasons(frames: Iterable[DataFrame]) -> DataFrame:
+    """Append per-season (or per-file) play tables, keeping duplicates;
+    each frame is conformed to the declared schema first."""
+    frames = [conform_schema(f, schemas.PLAYS) for f in frames]
+    if not frames:
+        raise ValueError("no play tables given")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def read_play_files(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
     """Read play files with the declared schema. Each path is conformed on
     its own before the union, so files whose columns differ in presence or
@@ -20,11 +32,7 @@ def read_play_files(spark: SparkSession, paths: str | Iterable[str]) -> DataFram
     paths = [paths] if isinstance(paths, str) else list(paths)
     if not paths:
         raise ValueError("no play files given")
-    frames = [conform_schema(spark.read.parquet(p), schemas.PLAYS) for p in paths]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return union_seasons(spark.read.parquet(p) for p in paths)
 
 
 def write_season_partitions(df: DataFrame, table_path: str, columns: tuple[str, ...] = ("season",)) -> None:
