@@ -56,7 +56,8 @@ def _lookup(values: dict[str, float], key: Column) -> Column:
     return F.element_at(F.create_map(*pairs), key)
 
 
-_BY_PASSER = Window.partitionBy("QB")
+def _by_passer() -> Window:
+    return Window.partitionBy("QB")
 
 
 class _ReducedSystem:
@@ -98,7 +99,7 @@ class _ReducedSystem:
     def apply(self, v: list[float]) -> list[float]:
         """``K v``, computed over the cells."""
         v0, vt = v[0], dict(zip(self.teams, v[1:]))
-        faced = F.sum(F.col("n") * _lookup(vt, F.col("defteam"))).over(_BY_PASSER)
+        faced = F.sum(F.col("n") * _lookup(vt, F.col("defteam"))).over(_by_passer())
         u = (F.col("n_p") * F.lit(v0) + faced) / (F.col("n_p") + F.lit(self.lam))
         back = {
             r["defteam"]: float(r["bu"])
@@ -152,8 +153,8 @@ def opponent_adjusted_epa(dropbacks: DataFrame, lam: float = RIDGE_PENALTY) -> D
     cells = (
         effect_cells(dropbacks)
         .repartition("QB")
-        .withColumn("n_p", F.sum("n").over(_BY_PASSER))
-        .withColumn("s_p", F.sum("s").over(_BY_PASSER))
+        .withColumn("n_p", F.sum("n").over(_by_passer()))
+        .withColumn("s_p", F.sum("s").over(_by_passer()))
         .checkpoint(eager=True)
     )
     spark = cells.sparkSession
