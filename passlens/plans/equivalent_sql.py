@@ -552,3 +552,33 @@ REFRESH_SEASON_SUMMARIES = (
     + PASSER_SUMMARY_POSTSEASON
     + ") p"
 )
+
+DEFENSE_PASS_PROFILE = (
+    "WITH "
+    + _CURRENT
+    + """
+SELECT season, season_type, defteam, count(*) AS dropbacks, avg(epa) AS epa_allowed_per_play,
+  avg(CASE WHEN epa > 0 THEN 1.0 ELSE 0.0 END) AS success_allowed,
+  avg(coalesce(was_pressure, false)::DOUBLE) AS pressure_rate,
+  coalesce(sum(sack), 0)::BIGINT AS sacks, coalesce(sum(interception), 0)::BIGINT AS interceptions,
+  coalesce(sum(touchdown), 0)::BIGINT AS touchdowns
+FROM current_plays
+WHERE (pass_attempt = 1 OR qb_scramble = 1) AND passer_player_name IS NOT NULL AND epa IS NOT NULL
+  AND defteam IS NOT NULL
+GROUP BY ALL"""
+)
+
+PASSER_DEPTH_PROFILE = (
+    "WITH "
+    + _DROPBACKS
+    + """,
+bands AS (
+  SELECT season, passer_player_name AS QB,
+    CASE WHEN air_yards < 0 THEN 'behind_line' WHEN air_yards < 10 THEN 'short'
+         WHEN air_yards < 20 THEN 'intermediate' ELSE 'deep' END AS depth,
+    count(*) AS passes, coalesce(sum(complete_pass), 0)::BIGINT AS completions,
+    avg(complete_pass) AS completion_pct, avg(epa) AS epa_per_play, avg(cpoe) AS cpoe
+  FROM dropbacks WHERE air_yards IS NOT NULL GROUP BY ALL
+)
+SELECT *, passes / sum(passes) OVER (PARTITION BY season, QB) AS share FROM bands"""
+)

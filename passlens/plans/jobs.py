@@ -378,3 +378,13 @@ def expected_completion_model_job(spark: SparkSession, tables_dir: str) -> DataF
     """Fit the expected-completion model on thrown passes of all current
     plays and score every thrown pass."""
     return completion.expected_completion(_current(spark, tables_dir))
+
+
+def defense_pass_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every defense allowed against dropbacks, per season and type."""
+    return profiles.defense_pass_profile(_current(spark, tables_dir))
+
+
+def passer_depth_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every passer-season's thrown passes by depth band."""
+    return profiles.passer_depth_profile(_dropbacks(spark, tables_dir))

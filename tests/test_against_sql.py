@@ -69,6 +69,8 @@ CASES = {
     "stream_weekly_stats_job": sql.WEEKLY_STATS,
     "stream_game_starters_job": sql.GAME_STARTERS,
     "stream_passer_records_job": sql.PASSER_RECORDS,
+    "defense_pass_profile_job": sql.DEFENSE_PASS_PROFILE,
+    "passer_depth_profile_job": sql.PASSER_DEPTH_PROFILE,
 }
 
 
