@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from passlens.sources.checkpoints import materialize
+
 RIDGE_PENALTY = 25.0
 
 RESULT_SCHEMA = T.StructType(
@@ -155,8 +157,8 @@ def opponent_adjusted_epa(dropbacks: DataFrame, lam: float = RIDGE_PENALTY) -> D
         .repartition("QB")
         .withColumn("n_p", F.sum("n").over(_by_passer()))
         .withColumn("s_p", F.sum("s").over(_by_passer()))
-        .checkpoint(eager=True)
     )
+    cells = materialize(cells)
     spark = cells.sparkSession
     if cells.isEmpty():
         return spark.createDataFrame([], RESULT_SCHEMA)

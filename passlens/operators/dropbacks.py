@@ -50,19 +50,25 @@ def filter_dropbacks(plays: DataFrame) -> DataFrame:
     return plays.where(is_dropback() & F.col("passer_player_name").isNotNull() & F.col("epa").isNotNull())
 
 
-def filter_games(plays: DataFrame, game_type: str = REGULAR, weeks: tuple[int, int] | None = DEFAULT_WEEKS) -> DataFrame:
-    """Regular season: ``REG`` plays within the week range. Postseason:
-    ``POST`` plays of any week. Both: the week range only, whatever the
-    season type."""
+def game_filter(game_type: str = REGULAR, weeks: tuple[int, int] | None = DEFAULT_WEEKS) -> F.Column:
+    """The game selection as a predicate. Regular season: ``REG`` plays
+    within the week range. Postseason: ``POST`` plays of any week. Both:
+    the week range only, whatever the season type."""
     if game_type not in GAME_TYPES:
         raise ValueError(f"game_type must be one of {GAME_TYPES}, got {game_type!r}")
     if game_type == POSTSEASON:
-        return plays.where(F.col("season_type") == "POST")
+        return F.col("season_type") == "POST"
+    cond = F.lit(True)
     if game_type == REGULAR:
-        plays = plays.where(F.col("season_type") == "REG")
+        cond = F.col("season_type") == "REG"
     if weeks is not None:
-        plays = plays.where(F.col("week").between(int(weeks[0]), int(weeks[1])))
-    return plays
+        cond = cond & F.col("week").between(int(weeks[0]), int(weeks[1]))
+    return cond
+
+
+def filter_games(plays: DataFrame, game_type: str = REGULAR, weeks: tuple[int, int] | None = DEFAULT_WEEKS) -> DataFrame:
+    """Keep the plays of the game selection (see ``game_filter``)."""
+    return plays.where(game_filter(game_type, weeks))
 
 
 def filter_seasons(plays: DataFrame, seasons: Iterable[int] | None) -> DataFrame:

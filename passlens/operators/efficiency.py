@@ -81,6 +81,42 @@ def _partial_aggregates(dropbacks: DataFrame, keys: list[str], with_split: bool)
     return dropbacks.groupBy(*keys, "passer_player_id").agg(*aggs)
 
 
+def selected_partials(selected: Column) -> list[Column]:
+    """The partial sums and counts of the summary measures over the rows
+    where ``selected`` holds, for a first-level aggregation whose key
+    includes the passer id. ``_rows`` counts the selected rows."""
+    def pick(c: Column) -> Column:
+        return F.when(selected, c)
+
+    aggs = [F.sum(pick(F.col(src).cast("long"))).alias(f"_sum_{name}") for name, src in SUMS.items()]
+    aggs.append(F.sum(pick(F.col("epa"))).alias("_sum_epa_total"))
+    for name, src in MEANS.items():
+        aggs.append(F.sum(pick(_numeric(src))).alias(f"_s_{name}"))
+        aggs.append(F.count(pick(F.col(src))).alias(f"_n_{name}"))
+    clean = selected & ~F.col("pressured")
+    pressured = selected & F.col("pressured")
+    aggs += [
+        F.sum(F.when(clean, F.col("epa"))).alias("_s_clean"),
+        F.count(F.when(clean, F.col("epa"))).alias("_n_clean"),
+        F.sum(F.when(pressured, F.col("epa"))).alias("_s_pressure"),
+        F.count(F.when(pressured, F.col("epa"))).alias("_n_pressure"),
+        F.min(pick(F.col("play_seq"))).alias("_first_seq"),
+        F.count(pick(F.lit(1))).alias("_rows"),
+    ]
+    return aggs
+
+
+def efficiency_from_partials(partials: DataFrame, min_attempts: int) -> DataFrame:
+    """The first 19 summary columns from first-level partials (see
+    ``selected_partials``) keyed by at least season, name, team and id;
+    keys without a selected row are left out."""
+    rows = partials.where(F.col("_rows") > 0)
+    grouped = _final_aggregates(rows, KEY, with_split=True).withColumnsRenamed(
+        {"passer_player_name": "QB", "posteam": "Team"}
+    )
+    return _round_summary(qualify(grouped, min_attempts))
+
+
 def _mean(s: str, n: str) -> Column:
     return F.try_divide(F.sum(s), F.sum(n).cast("double"))
 
@@ -165,7 +201,10 @@ def qualified_efficiency(dropbacks: DataFrame, min_attempts: int) -> DataFrame:
     One aggregation computes everything; the threshold applies to the
     aggregated rows (SQL ``HAVING``) before any lookup joins them.
     """
-    grouped = qualify(_grouped(dropbacks, with_split=True), min_attempts)
+    return _round_summary(qualify(_grouped(dropbacks, with_split=True), min_attempts))
+
+
+def _round_summary(grouped: DataFrame) -> DataFrame:
     rounded = {"epa_total", *MEANS}
     cols = [round_half_even(F.col(c), 2).alias(c) if c in rounded else F.col(c) for c in STATS_COLUMNS]
     return grouped.select(*cols, *_split_columns(F.col("_epa_clean"), F.col("_epa_pressure")))

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from passlens.sources.checkpoints import materialize
+
 _PART_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
@@ -28,7 +30,7 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     and the rows they are added to then share one range shuffle.
     """
     ranged = (
-        df.checkpoint(eager=True)
+        materialize(df)
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_row_id", F.monotonically_increasing_id())

@@ -1,10 +1,12 @@
 """The passer summary: the 24-column efficiency table of a selection.
 
-The plan filters current plays to dropbacks of the selection, aggregates
-them once per (season, QB, Team) with the attempt threshold applied right
-after the aggregation, and only then joins the small lookups: headshots,
-team logo and colour, and the starters' records. All joins are on
-aggregated rows, so no join ever sees play-sized input; Spark's adaptive
+The plays of the chosen seasons are read and reduced once, to one cell per
+(season, week, season type, team, name, id) holding the named attempts and
+the partial sums of every summary measure (``passer_game_cells``). Both the
+efficiency roll-up, with the attempt threshold applied right after it, and
+the game starters behind the records are computed from those cells. Only
+then are the small lookups joined: headshots, team logo and colour, and
+the records. No join ever sees play-sized input; Spark's adaptive
 execution broadcasts a lookup when its measured size is small.
 """
 
@@ -18,9 +20,10 @@ from pyspark.sql import functions as F
 from passlens import schemas
 from passlens.functions.expressions import DASH, with_default
 from passlens.operators import dropbacks as db
-from passlens.operators.efficiency import qualified_efficiency
+from passlens.operators.efficiency import efficiency_from_partials, selected_partials
 from passlens.operators.lookups import season_headshots, team_lookup
-from passlens.operators.records import completed_games, game_attempts, game_starters, season_records, starter_results
+from passlens.operators.records import GAME_KEY, completed_games, game_starters, season_records, starter_results
+from passlens.sources.checkpoints import materialize
 
 ALL_SEASONS = tuple(range(2016, 2026))
 DEFAULT_SEASONS = (2025,)
@@ -87,11 +90,36 @@ def passer_summary(
     """
     chosen = _check_seasons(seasons)
     threshold = db.resolve_min_attempts(game_type, min_attempts)
-    in_seasons = db.filter_seasons(current, chosen)
-    selected = db.filter_games(db.dropbacks(in_seasons), game_type, weeks)
-    efficiency = qualified_efficiency(selected, threshold)
+    cells = materialize(passer_game_cells(db.filter_seasons(current, chosen), db.game_filter(game_type, weeks)))
+    efficiency = efficiency_from_partials(cells, threshold)
     headshots = season_headshots(db.filter_seasons(rosters, chosen))
-    starters = game_starters(game_attempts(in_seasons))
+    attempts = cells.groupBy(*GAME_KEY, F.col("passer_player_name").alias("QB")).agg(
+        F.sum("_named_attempts").alias("attempts")
+    )
+    starters = game_starters(attempts.where(F.col("attempts") > 0))
     results = starter_results(starters, completed_games(db.filter_seasons(schedules, chosen)))
-    records = season_records(results)
-    return enrich_summary(efficiency, headshots, team_lookup(teams), records)
+    return enrich_summary(efficiency, headshots, team_lookup(teams), season_records(results))
+
+
+def passer_game_cells(current: DataFrame, selected_games: F.Column) -> DataFrame:
+    """Everything the summary needs from the plays, in one aggregation.
+
+    One row per (season, week, season type, team, name, id) of named
+    dropbacks with a team: the named pass attempts, with or without an EPA
+    (who started the game), and the partial sums of the summary measures
+    over the dropbacks that have an EPA and belong to ``selected_games``.
+
+    The result is small (a few rows per team and game) and feeds both the
+    efficiency roll-up and the starters; ``passer_summary`` checkpoints it,
+    so the plays are scanned and deduplicated once for both, rather than
+    once per branch of the plan.
+    """
+    rows = db.with_pressure(db.with_success(current)).where(
+        db.is_dropback() & F.col("passer_player_name").isNotNull() & F.col("posteam").isNotNull()
+    )
+    selected = F.col("epa").isNotNull() & selected_games
+    cells = rows.groupBy(*GAME_KEY, "passer_player_name", "passer_player_id").agg(
+        F.count(F.when(F.col("pass_attempt") == 1, F.lit(1))).alias("_named_attempts"),
+        *selected_partials(selected),
+    )
+    return cells

@@ -5,7 +5,13 @@ from __future__ import annotations
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from passlens.operators.dropbacks import game_filter
 from passlens.plans import jobs
+from passlens.plans.summary import passer_game_cells
+from passlens.sources.curation import current_plays_in_seasons
+from passlens.sources.tables import Tables
 
 
 def _plan(df) -> str:
@@ -13,7 +19,8 @@ def _plan(df) -> str:
 
 
 def test_summary_prunes_seasons_and_columns(spark, sf001):
-    plan = _plan(jobs.passer_summary_job(spark, sf001))
+    current = current_plays_in_seasons(Tables(spark, sf001).plays(), [2025])
+    plan = _plan(passer_game_cells(current.where(F.col("season") == 2025), game_filter()))
     assert "EqualTo(season,2025)" in plan
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "plays.parquet" in line]
     assert scans
