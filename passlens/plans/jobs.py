@@ -321,9 +321,8 @@ def refresh_season_summaries_job(spark: SparkSession, tables_dir: str) -> DataFr
     into a table partitioned by season and game type, and return it."""
     out = workspace.job_dir(spark, "refresh_season_summaries")
     t = Tables(spark, tables_dir)
-    return refresh.refresh_season_summaries(
-        spark, current_plays(t.plays()), t.schedules(), t.rosters(), t.teams(), f"{out}/summaries"
-    )
+    current = current_plays_in_seasons(t.plays(), ALL_SEASONS)
+    return refresh.refresh_season_summaries(spark, current, t.schedules(), t.rosters(), t.teams(), f"{out}/summaries")
 
 
 # --- streams -----------------------------------------------------------------

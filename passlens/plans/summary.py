@@ -89,9 +89,26 @@ def passer_summary(
     when nobody qualifies, the result is empty with the full schema.
     """
     chosen = _check_seasons(seasons)
+    cells = materialize(passer_game_cells(db.filter_seasons(current, chosen)))
+    return summary_from_cells(cells, schedules, rosters, teams, chosen, game_type, weeks, min_attempts)
+
+
+def summary_from_cells(
+    cells: DataFrame,
+    schedules: DataFrame,
+    rosters: DataFrame,
+    teams: DataFrame,
+    seasons: Iterable[int],
+    game_type: str = db.REGULAR,
+    weeks: tuple[int, int] | None = db.DEFAULT_WEEKS,
+    min_attempts: int | None = None,
+) -> DataFrame:
+    """The summary of one game selection from the cells of ``seasons``.
+    The selection only looks at the week and season type, which are keys
+    of the cells, so one set of cells serves every selection."""
+    chosen = _check_seasons(seasons)
     threshold = db.resolve_min_attempts(game_type, min_attempts)
-    cells = materialize(passer_game_cells(db.filter_seasons(current, chosen), db.game_filter(game_type, weeks)))
-    efficiency = efficiency_from_partials(cells, threshold)
+    efficiency = efficiency_from_partials(cells.where(db.game_filter(game_type, weeks)), threshold)
     headshots = season_headshots(db.filter_seasons(rosters, chosen))
     attempts = cells.groupBy(*GAME_KEY, F.col("passer_player_name").alias("QB")).agg(
         F.sum("_named_attempts").alias("attempts")
@@ -101,25 +118,25 @@ def passer_summary(
     return enrich_summary(efficiency, headshots, team_lookup(teams), season_records(results))
 
 
-def passer_game_cells(current: DataFrame, selected_games: F.Column) -> DataFrame:
+def passer_game_cells(current: DataFrame) -> DataFrame:
     """Everything the summary needs from the plays, in one aggregation.
 
     One row per (season, week, season type, team, name, id) of named
     dropbacks with a team: the named pass attempts, with or without an EPA
     (who started the game), and the partial sums of the summary measures
-    over the dropbacks that have an EPA and belong to ``selected_games``.
+    over the dropbacks that have an EPA.
 
     The result is small (a few rows per team and game) and feeds both the
-    efficiency roll-up and the starters; ``passer_summary`` checkpoints it,
-    so the plays are scanned and deduplicated once for both, rather than
-    once per branch of the plan.
+    efficiency roll-up of any game selection and the starters;
+    ``passer_summary`` checkpoints it, so the plays are scanned and
+    deduplicated once for all of them, rather than once per branch of the
+    plan.
     """
     rows = db.with_pressure(db.with_success(current)).where(
         db.is_dropback() & F.col("passer_player_name").isNotNull() & F.col("posteam").isNotNull()
     )
-    selected = F.col("epa").isNotNull() & selected_games
     cells = rows.groupBy(*GAME_KEY, "passer_player_name", "passer_player_id").agg(
         F.count(F.when(F.col("pass_attempt") == 1, F.lit(1))).alias("_named_attempts"),
-        *selected_partials(selected),
+        *selected_partials(F.col("epa").isNotNull()),
     )
     return cells

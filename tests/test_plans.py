@@ -20,7 +20,7 @@ def _plan(df) -> str:
 
 def test_summary_prunes_seasons_and_columns(spark, sf001):
     current = current_plays_in_seasons(Tables(spark, sf001).plays(), [2025])
-    plan = _plan(passer_game_cells(current.where(F.col("season") == 2025), game_filter()))
+    plan = _plan(passer_game_cells(current.where(F.col("season") == 2025)).where(game_filter()))
     assert "EqualTo(season,2025)" in plan
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "plays.parquet" in line]
     assert scans
