@@ -95,15 +95,17 @@ def merge_into_current(
     parts = list(CURATED_PARTITIONS)
     if not (reuse_staging and storage.is_complete(spark, staging_path)):
         incoming = current_plays(updates.select(*schemas.PLAYS.fieldNames()))
-        if storage.exists(spark, table_path):
-            stored = read_season_table(spark, table_path)
-            # At most one row per season and week of the ten seasons.
-            touched = F.broadcast(updates.select(*parts).distinct())
-            affected = stored.join(touched, on=parts, how="left_semi")
-            merged = current_plays(affected.unionByName(incoming))
-        else:
-            merged = incoming
-        write_season_partitions(merged, staging_path, CURATED_PARTITIONS)
+        if not storage.exists(spark, table_path):
+            # A new table holds no stored rows that a failed swap could lose,
+            # so the incoming rows are written in place.
+            write_season_partitions(incoming, table_path, CURATED_PARTITIONS)
+            return read_season_table(spark, table_path).select(*parts).distinct()
+        stored = read_season_table(spark, table_path)
+        # At most one row per season and week of the ten seasons.
+        touched = F.broadcast(updates.select(*parts).distinct())
+        affected = stored.join(touched, on=parts, how="left_semi")
+        merged = current_plays(affected.unionByName(incoming))
+        write_season_partitions(merged, staging_path, CURATED_PARTITIONS, replace_all=True)
     staged = read_season_table(spark, staging_path)
     write_season_partitions(staged, table_path, CURATED_PARTITIONS)
     return staged.select(*parts).distinct()

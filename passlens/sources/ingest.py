@@ -35,7 +35,9 @@ def read_play_files(spark: SparkSession, paths: str | Iterable[str]) -> DataFram
     return union_seasons(spark.read.parquet(p) for p in paths)
 
 
-def write_season_partitions(df: DataFrame, table_path: str, columns: tuple[str, ...] = ("season",)) -> None:
+def write_season_partitions(
+    df: DataFrame, table_path: str, columns: tuple[str, ...] = ("season",), replace_all: bool = False
+) -> None:
     """Write ``df`` partitioned by ``columns`` (the season by default),
     replacing exactly the partitions it contains and leaving every other
     partition of the table as it was.
@@ -43,11 +45,14 @@ def write_season_partitions(df: DataFrame, table_path: str, columns: tuple[str,
     The rows are rebalanced by the partition columns first, so each output
     folder is written by few tasks into files of the adaptive advisory
     size, with large folders split across tasks rather than one task per
-    folder, and small ones not scattered over every task."""
+    folder, and small ones not scattered over every task.
+
+    With ``replace_all`` the whole folder is replaced instead, and Spark
+    leaves its ``_SUCCESS`` marker at the top once every task committed."""
     (
         df.hint("rebalance", *columns)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
         .partitionBy(*columns)
         .parquet(table_path)
     )

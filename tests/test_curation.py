@@ -8,6 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from passlens import schemas
+from passlens.sources import storage
 from passlens.sources.curation import current_plays, current_plays_in_seasons, merge_into_current
 from passlens.sources.ingest import ingest_plays, read_season_table
 from passlens.sources.tables import read_plays
@@ -88,8 +89,14 @@ def test_retry_reuses_a_completed_staging_copy(spark, scratch):
     merge_into_current(spark, batch, table, f"{scratch}/s1", reuse_staging=True)
     once = _rows(read_season_table(spark, table))
     # A replay of the same batch after a failure finds its staging copy.
+    assert storage.is_complete(spark, f"{scratch}/s1")
     merge_into_current(spark, batch, table, f"{scratch}/s1", reuse_staging=True)
     assert _rows(read_season_table(spark, table)) == once
+    # The staging copy is what gets applied: rows offered again with it are
+    # not recomputed.
+    other = spark.createDataFrame([_delivery(spark, "g1", 1, 9999, -5.0)], schemas.PLAYS)
+    merge_into_current(spark, other, table, f"{scratch}/s1", reuse_staging=True)
+    assert _rows(read_season_table(spark, table)) == once
 
 
 def test_ingest_replaces_only_reloaded_seasons(spark, sf0001, scratch):
