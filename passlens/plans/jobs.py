@@ -51,6 +51,12 @@ def passer_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _summary(spark, tables_dir)
 
 
+def passer_summary_smoke_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Regular season of all ten seasons, weeks 1-18, at least 50 attempts:
+    the lowest threshold of the summary view, for small tables."""
+    return _summary(spark, tables_dir, seasons=ALL_SEASONS, min_attempts=50)
+
+
 def passer_summary_postseason_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Postseason games of all seasons, any week, at least 5 attempts."""
     return _summary(spark, tables_dir, seasons=ALL_SEASONS, game_type=db.POSTSEASON, weeks=None)
