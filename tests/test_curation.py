@@ -116,3 +116,26 @@ def test_ingest_replaces_only_reloaded_seasons(spark, sf0001, scratch):
     counts = dict(map(tuple, after.groupBy("season").count().collect()))
     assert counts[2024] == 10
     assert counts[2025] == dict(map(tuple, before))[2025]
+
+
+def test_ingest_conforms_files_with_other_columns_and_types(spark, scratch):
+    # Two made-up season files: one stores epa as float and lacks desc and
+    # was_pressure; the other carries an extra column and stores week as long.
+    a = spark.createDataFrame(
+        [("2024_01_A_B", 1, 1, T0, 2024, 1, "REG", float("nan"))],
+        "game_id string, play_id long, play_seq long, ingested_at timestamp, season int, week int, "
+        "season_type string, epa float",
+    )
+    b = spark.createDataFrame(
+        [("2025_01_A_B", 2, 2, T0, 2025, 1, "REG", 0.5, "x", True)],
+        "game_id string, play_id long, play_seq long, ingested_at timestamp, season int, week long, "
+        "season_type string, epa double, extra string, was_pressure boolean",
+    )
+    a.write.parquet(f"{scratch}/a.parquet")
+    b.write.parquet(f"{scratch}/b.parquet")
+    table = ingest_plays(spark, [f"{scratch}/a.parquet", f"{scratch}/b.parquet"], f"{scratch}/plays")
+    assert table.columns == schemas.PLAYS.fieldNames()
+    assert [f.dataType for f in table.schema] == [f.dataType for f in schemas.PLAYS]
+    rows = {r["season"]: r for r in table.collect()}
+    assert rows[2024]["epa"] is None and rows[2024]["desc"] is None and rows[2024]["was_pressure"] is None
+    assert rows[2025]["epa"] == 0.5 and rows[2025]["week"] == 1 and rows[2025]["was_pressure"] is True

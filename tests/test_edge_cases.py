@@ -46,9 +46,7 @@ def summary(tables):
 
 def test_summary_matches_hand_derived_rows(summary):
     assert summary.columns == schemas.SUMMARY.fieldNames()
-    assert summary.schema == schemas.SUMMARY or [f.dataType for f in summary.schema] == [
-        f.dataType for f in schemas.SUMMARY
-    ]
+    assert [f.dataType for f in summary.schema] == [f.dataType for f in schemas.SUMMARY]
     _assert_rows([tuple(r) for r in summary.collect()], EXPECTED_SUMMARY)
 
 

@@ -52,3 +52,11 @@ def test_no_python_evaluation(spark, sf001, job):
     plan = _plan(getattr(jobs, job)(spark, sf001))
     for marker in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF"):
         assert marker not in plan, marker
+
+
+def test_summary_reads_plays_through_its_cells_only(spark, sf001):
+    # The plays are scanned once, into the checkpointed cells; the summary's
+    # own plan reads the cells, never the plays again.
+    plan = _plan(jobs.passer_summary_job(spark, sf001))
+    assert "plays.parquet" not in plan
+    assert "ExistingRDD" in plan
