@@ -243,13 +243,19 @@ def accuracy_quadrants(points: DataFrame, summary: DataFrame | None = None) -> D
     return out.select("season", "QB", "Team", "cpoe", "epa_per_play", quadrant.alias("quadrant"))
 
 
+def distinct_values(summary: DataFrame, column: str, descending: bool = False) -> DataFrame:
+    """The distinct values of one summary column with their 1-based
+    position in ascending (or descending) order, for pickers."""
+    values = summary.select(column).distinct()
+    order = F.col(column).desc() if descending else F.col(column).asc()
+    return with_position(values, [order], "position").select(column, "position")
+
+
 def distinct_seasons(summary: DataFrame) -> DataFrame:
     """Seasons present, newest first, with their 1-based position."""
-    seasons = summary.select("season").distinct()
-    return with_position(seasons, [F.col("season").desc()], "position").select("season", "position")
+    return distinct_values(summary, "season", descending=True)
 
 
 def distinct_passers(summary: DataFrame) -> DataFrame:
     """Passer names present in ascending binary order, with their position."""
-    names = summary.select("QB").distinct()
-    return with_position(names, [F.col("QB").asc()], "position").select("QB", "position")
+    return distinct_values(summary, "QB")
