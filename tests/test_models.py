@@ -82,3 +82,28 @@ def test_completion_model_learns_depth(spark):
     base_loss = -np.mean(y * np.log(rate) + (1 - y) * np.log(1 - rate))
     assert model_loss < base_loss - 0.05
     assert np.allclose(scored.cpoe, 100 * (scored.complete_pass - scored.cp))
+
+
+def test_adjusted_epa_on_the_test_tables_equals_the_direct_minimiser(spark, sf001):
+    from passlens.plans import jobs
+
+    from compare import duckdb_result
+
+    rows = duckdb_result(
+        sf001,
+        """
+        WITH c AS (SELECT * FROM plays
+          QUALIFY row_number() OVER (PARTITION BY game_id, play_id ORDER BY ingested_at DESC) = 1)
+        SELECT passer_player_name, defteam, epa FROM c
+        WHERE (pass_attempt = 1 OR qb_scramble = 1) AND passer_player_name IS NOT NULL AND epa IS NOT NULL
+          AND season = 2025 AND season_type = 'REG' AND week BETWEEN 1 AND 18
+          AND posteam IS NOT NULL AND defteam IS NOT NULL
+        """,
+    )
+    m, effects = _direct_solve(rows, 25.0)
+    got = {r["QB"]: r for r in jobs.opponent_adjusted_epa_job(spark, sf001).collect()}
+    assert set(got) == set(effects)
+    for qb, a in effects.items():
+        assert abs(got[qb]["passer_effect"] - a) < 1e-6
+        assert abs(got[qb]["adjusted_epa_per_play"] - (m + a)) < 1e-6
+        assert got[qb]["dropbacks"] == int((rows.passer_player_name == qb).sum())
