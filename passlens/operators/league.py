@@ -121,6 +121,7 @@ def versus_league(rows: DataFrame, metric: str) -> DataFrame:
     """Attach the league average of ``metric`` over ``rows``, the row's
     difference from it and whether it is above, at or below."""
     centre = rows.agg(mean_of_rounded(metric).alias("league_average"))
+    # The centre is a single row, so attaching it is a broadcast of one row.
     out = rows.crossJoin(F.broadcast(centre))
     diff = F.col(metric) - F.col("league_average")
     return out.withColumn("vs_league", diff).withColumn("side", side_of(diff))
@@ -231,6 +232,7 @@ def accuracy_quadrants(points: DataFrame, summary: DataFrame | None = None) -> D
     """Classify each point against the mean CPOE and the mean EPA; a value
     equal to the mean counts as high."""
     centre = (summary if summary is not None else accuracy_summary(points)).select("cpoe_mean", "epa_mean")
+    # One row of means, broadcast to every point.
     out = points.crossJoin(F.broadcast(centre))
     accurate = F.col("cpoe") >= F.col("cpoe_mean")
     efficient = F.col("epa_per_play") >= F.col("epa_mean")

@@ -73,7 +73,22 @@ def test_completion_model_learns_depth(spark):
             air_yards=float(round(air)), complete_pass=int(rng.random() < p), time_to_throw=None,
         )
         rows.append(tuple(d[f] for f in schemas.PLAYS.fieldNames()))
+    # Odd rows that are not thrown passes and must not be scored: a sack, a
+    # scramble, a pass without an air distance and one without an outcome.
+    odd = [
+        dict(sack=1, air_yards=None, complete_pass=0),
+        dict(qb_scramble=1, pass_attempt=0, air_yards=None, complete_pass=0),
+        dict(air_yards=None, complete_pass=1),
+        dict(air_yards=5.0, complete_pass=None),
+    ]
+    for j, changes in enumerate(odd):
+        d = dict(base)
+        d.update(game_id="2025_01_ODD", play_id=100000 + j, play_seq=100000 + j, pass_attempt=1, sack=0, qb_scramble=0)
+        d.update(changes)
+        rows.append(tuple(d[f] for f in schemas.PLAYS.fieldNames()))
     scored = expected_completion(spark.createDataFrame(rows, schemas.PLAYS)).toPandas()
+    assert not (scored.game_id == "2025_01_ODD").any()
+    assert len(scored) == 4000
     held = scored[scored.held_out]
     assert 0 < len(held) < len(scored)
     y, cp = held.complete_pass.values, held.cp.clip(1e-9, 1 - 1e-9).values
