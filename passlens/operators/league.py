@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from passlens.functions.expressions import passer_label, side_of
@@ -261,3 +261,19 @@ def distinct_seasons(summary: DataFrame) -> DataFrame:
 def distinct_passers(summary: DataFrame) -> DataFrame:
     """Passer names present in ascending binary order, with their position."""
     return distinct_values(summary, "QB")
+
+
+PERCENTILE_METRICS = ("epa_per_play", "cpoe", "success_rate")
+
+
+def passer_percentiles(summary: DataFrame, metrics: Sequence[str] = PERCENTILE_METRICS) -> DataFrame:
+    """Each summary row's percent rank within its season for each metric:
+    0 for the lowest value and 1 for the highest, ties sharing the lower
+    rank. Rows whose value is NULL get NULL and do not count. A season holds
+    one row per qualifying passer and team, so each window is small."""
+    out = summary.select("season", "QB", "Team", *metrics)
+    for m in metrics:
+        present = F.col(m).isNotNull()
+        w = Window.partitionBy("season", present).orderBy(F.col(m).asc())
+        out = out.withColumn(f"{m}_pct", F.when(present, F.percent_rank().over(w)))
+    return out.select("season", "QB", "Team", *metrics, *[f"{m}_pct" for m in metrics])

@@ -582,3 +582,15 @@ bands AS (
 )
 SELECT *, passes / sum(passes) OVER (PARTITION BY season, QB) AS share FROM bands"""
 )
+
+PASSER_PERCENTILES = (
+    _ALL_SEASONS
+    + """SELECT season, QB, Team, epa_per_play, cpoe, success_rate,
+  CASE WHEN epa_per_play IS NOT NULL THEN percent_rank() OVER (
+    PARTITION BY season, epa_per_play IS NOT NULL ORDER BY epa_per_play) END AS epa_per_play_pct,
+  CASE WHEN cpoe IS NOT NULL THEN percent_rank() OVER (
+    PARTITION BY season, cpoe IS NOT NULL ORDER BY cpoe) END AS cpoe_pct,
+  CASE WHEN success_rate IS NOT NULL THEN percent_rank() OVER (
+    PARTITION BY season, success_rate IS NOT NULL ORDER BY success_rate) END AS success_rate_pct
+FROM summary"""
+)

@@ -201,6 +201,11 @@ def distinct_passers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return league.distinct_passers(_all_seasons(spark, tables_dir))
 
 
+def passer_percentiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Season percent ranks of every qualifying regular-season row."""
+    return league.passer_percentiles(_all_seasons(spark, tables_dir))
+
+
 def passer_average_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.passer_average(_all_seasons(spark, tables_dir))
 

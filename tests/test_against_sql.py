@@ -71,6 +71,7 @@ CASES = {
     "stream_passer_records_job": sql.PASSER_RECORDS,
     "defense_pass_profile_job": sql.DEFENSE_PASS_PROFILE,
     "passer_depth_profile_job": sql.PASSER_DEPTH_PROFILE,
+    "passer_percentiles_job": sql.PASSER_PERCENTILES,
 }
 
 

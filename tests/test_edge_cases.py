@@ -227,3 +227,14 @@ def test_two_ids_sharing_a_name(spark):
     ).first()
     # The id of the earliest play wins, not the lowest id.
     assert out["attempts"] == 2 and out["player_id"] == "id-b"
+
+
+def test_percentiles_skip_nulls_and_share_ties(spark, summary):
+    got = {(r["QB"], r["Team"]): (r["epa_per_play_pct"], r["cpoe_pct"]) for r in league.passer_percentiles(summary).collect()}
+    assert got == {
+        ("C.Cole", "BBB"): (0.0, 0.0),
+        ("A.Ace", "AAA"): (0.25, 1 / 3),
+        ("A.Ace", "CCC"): (0.5, 1.0),
+        ("B.Back", "AAA"): (0.75, 2 / 3),
+        ("D.Dunn", "BBB"): (0.75, None),
+    }
