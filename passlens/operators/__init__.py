@@ -1,0 +1 @@
+"""DataFrame operators: filters, aggregates, joins, rankings, checks and models."""

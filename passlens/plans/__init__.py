@@ -1,0 +1 @@
+"""Pipelines and ready-to-run jobs over a folder of input tables."""
