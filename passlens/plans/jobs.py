@@ -51,9 +51,10 @@ def passer_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _summary(spark, tables_dir)
 
 
-def passer_summary_smoke_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def passer_summary_low_threshold_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Regular season of all ten seasons, weeks 1-18, at least 50 attempts:
-    the lowest threshold of the summary view, for small tables."""
+    the lowest threshold the summary view offers, which also lists backups
+    and short-season starters."""
     return _summary(spark, tables_dir, seasons=ALL_SEASONS, min_attempts=50)
 
 
