@@ -81,7 +81,17 @@ def test_job_equals_sql(spark, sf001, job):
 
 
 ODD_CASES = [
+    "passer_summary_job",
     "passer_summary_all_seasons_job",
+    "report_table_job",
+    "formatted_report_job",
+    "leaders_by_season_job",
+    "passer_percentiles_job",
+    "defense_pass_profile_job",
+    "passer_depth_profile_job",
+    "traded_passers_job",
+    "quarantine_bad_plays_job",
+    "stream_plays_upsert_job",
     "passer_summary_postseason_job",
     "passer_stats_job",
     "passer_records_job",
