@@ -1,15 +1,18 @@
 """Checks of the raw play feed: duplicates, corrections, missing ids, late
 deliveries and values outside their domains.
 
-The feed is hash-partitioned once by ``game_id``. Every later grouping in
-these checks (by delivery, by play, by game) refines that key, so Spark
-needs no further shuffle of play-sized data, and a game holds at most a few
-hundred deliveries, so no partition can be dominated by one key.
+The feed is first reduced to its distinct deliveries, one row per
+(game_id, play_id, ingested_at) with the number of copies and the per-row
+flags summed. Spark combines copies inside every map task before that
+shuffle, so even a play delivered millions of times moves as one row per
+task. Each game's first arrival is then aggregated from those rows and
+joined back (adaptive execution splits the join if one game is hot), and
+the per-play and per-game figures roll up from there.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from passlens import schemas
@@ -27,6 +30,8 @@ QUALITY_RULES = (
     "late_delivery",
 )
 
+DELIVERY = ["game_id", "play_id", "ingested_at"]
+
 
 def _row_hash() -> Column:
     """A 64-bit hash of every column, with the NULL pattern mixed in, so
@@ -36,16 +41,12 @@ def _row_hash() -> Column:
     return F.xxhash64(*[F.col(c) for c in names], nulls)
 
 
-def _by_game(plays: DataFrame, extra: dict[str, Column]) -> DataFrame:
-    """The deliveries with the play key, a late flag and ``extra`` columns,
-    hash-partitioned by game."""
-    first = F.min("ingested_at").over(Window.partitionBy("game_id"))
-    late = (F.unix_micros("ingested_at") - F.unix_micros(first)) > F.lit(LATE_AFTER_MICROS)
-    return (
-        plays.select("game_id", "play_id", "ingested_at", *[c.alias(n) for n, c in extra.items()])
-        .repartition("game_id")
-        .withColumn("_late", late.cast("long"))
-    )
+def _with_lateness(deliveries: DataFrame) -> DataFrame:
+    """Flag each distinct delivery arriving more than 24 hours after the
+    first delivery of its game."""
+    firsts = deliveries.groupBy("game_id").agg(F.min("ingested_at").alias("_first"))
+    late = (F.unix_micros("ingested_at") - F.unix_micros("_first")) > F.lit(LATE_AFTER_MICROS)
+    return deliveries.join(firsts, on="game_id").withColumn("_late", late.cast("long"))
 
 
 def plays_quality_report(plays: DataFrame) -> DataFrame:
@@ -61,29 +62,31 @@ def plays_quality_report(plays: DataFrame) -> DataFrame:
     dropback = is_dropback()
     name = F.col("passer_player_name")
     flags = {
-        "_h": _row_hash(),
         "_named_without_id": (name.isNotNull() & F.col("passer_player_id").isNull()).cast("long"),
         "_name_untrimmed": F.coalesce((name != F.regexp_replace(name, r"^\s+|\s+$", "")).cast("long"), F.lit(0)),
         "_dropback_without_epa": F.coalesce((dropback & F.col("epa").isNull()).cast("long"), F.lit(0)),
         "_dropback_without_team": F.coalesce((dropback & F.col("posteam").isNull()).cast("long"), F.lit(0)),
     }
-    counted = ["_named_without_id", "_name_untrimmed", "_dropback_without_epa", "_dropback_without_team", "_late"]
-    rows = _by_game(plays, flags)
-    copies = rows.groupBy("game_id", "play_id", "ingested_at", "_h").agg(
-        (F.count(F.lit(1)) - 1).alias("_repeats"), F.count(F.lit(1)).alias("_rows"), *[F.sum(c).alias(c) for c in counted]
+    # Identical rows: same delivery key and same hash of every column.
+    copies = plays.groupBy(*DELIVERY, _row_hash().alias("_h")).agg(
+        F.count(F.lit(1)).alias("_rows"), *[F.sum(c).alias(n) for n, c in flags.items()]
     )
-    deliveries = copies.groupBy("game_id", "play_id", "ingested_at").agg(
-        *[F.sum(c).alias(c) for c in ["_repeats", "_rows", *counted]]
+    deliveries = copies.groupBy(*DELIVERY).agg(
+        F.sum("_rows").alias("_rows"),
+        F.sum(F.col("_rows") - 1).alias("_repeats"),
+        *[F.sum(n).alias(n) for n in flags],
     )
-    per_play = deliveries.groupBy("game_id", "play_id").agg(
-        F.count(F.lit(1)).alias("_times"), *[F.sum(c).alias(c) for c in ["_repeats", "_rows", *counted]]
+    timed = _with_lateness(deliveries).withColumn("_late_rows", F.col("_late") * F.col("_rows"))
+    per_play = timed.groupBy("game_id", "play_id").agg(
+        F.count(F.lit(1)).alias("_times"),
+        *[F.sum(c).alias(c) for c in ["_rows", "_repeats", "_late_rows", *flags]],
     )
     totals = per_play.agg(
         F.coalesce(F.sum("_rows"), F.lit(0)).alias("_total"),
         F.coalesce(F.sum("_repeats"), F.lit(0)).alias("repeated_delivery"),
         F.count(F.when(F.col("_times") > 1, True)).alias("corrected_play"),
         *[F.coalesce(F.sum(f"_{r}"), F.lit(0)).alias(r) for r in QUALITY_RULES[2:6]],
-        F.coalesce(F.sum("_late"), F.lit(0)).alias("late_delivery"),
+        F.coalesce(F.sum("_late_rows"), F.lit(0)).alias("late_delivery"),
     )
     entries = [F.struct(F.lit(r).alias("rule"), F.col(r).cast("long").alias("rows")) for r in QUALITY_RULES]
     return totals.select("_total", F.inline(F.array(*entries))).select(
@@ -95,14 +98,12 @@ def late_play_audit(plays: DataFrame) -> DataFrame:
     """Per game: deliveries, distinct plays, first and last arrival, rows
     arriving more than 24 hours after the first, plays delivered at more
     than one time, and the spread in whole seconds."""
-    rows = _by_game(plays, {})
-    deliveries = rows.groupBy("game_id", "play_id", "ingested_at").agg(
-        F.count(F.lit(1)).alias("_rows"), F.sum("_late").alias("_late")
-    )
-    per_play = deliveries.groupBy("game_id", "play_id").agg(
+    deliveries = plays.groupBy(*DELIVERY).agg(F.count(F.lit(1)).alias("_rows"))
+    timed = _with_lateness(deliveries)
+    per_play = timed.groupBy("game_id", "play_id").agg(
         F.count(F.lit(1)).alias("_times"),
         F.sum("_rows").alias("_rows"),
-        F.sum("_late").alias("_late"),
+        F.sum(F.col("_late") * F.col("_rows")).alias("_late"),
         F.min("ingested_at").alias("_first"),
         F.max("ingested_at").alias("_last"),
     )
