@@ -22,10 +22,11 @@ def current_plays(deliveries: DataFrame) -> DataFrame:
     ``ingested_at``, all columns unchanged.
 
     Deliveries that tie on ``ingested_at`` are identical, so which of them
-    is kept does not matter. The plan is one hash exchange on the play key;
-    Spark adds a map-side group limit before it, so exact repeats inside a
-    partition are dropped before the shuffle. A play has only a handful of
-    deliveries, so no partition of the window can grow large.
+    is kept does not matter. The plan is one hash exchange on the play key.
+    Spark adds a map-side group limit before it, which keeps one row per
+    play in every map task: even a play delivered millions of times reaches
+    the shuffle as at most one row per task, so no window partition can
+    grow with the number of copies.
     """
     w = Window.partitionBy(*PLAY_KEY).orderBy(F.col("ingested_at").desc())
     return (
