@@ -74,3 +74,17 @@ def test_quarantine_reasons_in_order(spark):
     good, bad = split_bad_plays(spark.createDataFrame(rows, schemas.PLAYS))
     assert {r["play_id"]: r["reason"] for r in bad.collect()} == {2: "season", 3: "week", 4: "season_type", 5: "flag"}
     assert sorted(r["play_id"] for r in good.collect()) == [1, 6]
+
+
+def test_a_hot_group_of_copies(spark):
+    from passlens.sources.curation import current_plays
+
+    # Made-up feed: one play delivered 3000 times is a third of all rows.
+    hot = [_row(spark, "g1", 1, T0)] * 3000
+    rest = [_row(spark, f"g{2 + i % 50}", i, T0 + dt.timedelta(seconds=i)) for i in range(6000)]
+    feed = spark.createDataFrame(hot + rest, schemas.PLAYS).repartition(16)
+    got = {r["rule"]: r["rows"] for r in plays_quality_report(feed).collect()}
+    assert got["repeated_delivery"] == 2999 and got["corrected_play"] == 0
+    audit = {r["game_id"]: r for r in late_play_audit(feed).collect()}
+    assert (audit["g1"]["deliveries"], audit["g1"]["plays"]) == (3000, 1)
+    assert current_plays(feed).count() == 6001
