@@ -80,8 +80,15 @@ def test_a_hot_group_of_copies(spark):
     from passlens.sources.curation import current_plays
 
     # Made-up feed: one play delivered 3000 times is a third of all rows.
-    hot = [_row(spark, "g1", 1, T0)] * 3000
-    rest = [_row(spark, f"g{2 + i % 50}", i, T0 + dt.timedelta(seconds=i)) for i in range(6000)]
+    base = plays_df(spark).first().asDict()
+    names = schemas.PLAYS.fieldNames()
+
+    def row(game, play, at):
+        d = dict(base, game_id=game, play_id=play, play_seq=play, ingested_at=at, passer_player_id="p9")
+        return tuple(d[f] for f in names)
+
+    hot = [row("g1", 1, T0)] * 3000
+    rest = [row(f"g{2 + i % 50}", i, T0 + dt.timedelta(seconds=i)) for i in range(6000)]
     feed = spark.createDataFrame(hot + rest, schemas.PLAYS).repartition(16)
     got = {r["rule"]: r["rows"] for r in plays_quality_report(feed).collect()}
     assert got["repeated_delivery"] == 2999 and got["corrected_play"] == 0
