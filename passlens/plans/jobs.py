@@ -308,7 +308,7 @@ def ingest_plays_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the plays file into a season-partitioned table in the shared
     workspace and return the table as written."""
     out = workspace.job_dir(spark, "ingest_plays")
-    return ingest_plays(spark, table_path(tables_dir, "plays"), f"{out}/plays")
+    return ingest_plays(spark, table_path(tables_dir, "plays", spark), f"{out}/plays")
 
 
 def merge_play_corrections_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -342,7 +342,7 @@ def refresh_season_summaries_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 def _stream(spark: SparkSession, tables_dir: str, job: str, views: dict) -> str:
     state = workspace.job_dir(spark, job)
-    upsert.run_upsert_stream(spark, table_path(tables_dir, "plays"), state, views)
+    upsert.run_upsert_stream(spark, table_path(tables_dir, "plays", spark), state, views)
     return state
 
 

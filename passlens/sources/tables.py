@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from passlens import schemas
+from passlens.sources import storage
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -67,12 +68,17 @@ def _with_seasons(df: DataFrame, seasons: Iterable[int] | None) -> DataFrame:
     return df.where(F.col("season").isin(seasons))
 
 
-def table_path(tables_dir: str, name: str) -> str:
+def table_path(tables_dir: str, name: str, spark: SparkSession | None = None) -> str:
     """Path of a named table inside a folder of tables: ``name.parquet`` if
-    present, else a folder called ``name``."""
+    present, else a folder called ``name``. With a session the check goes
+    through Hadoop's file system, so it works on any store Spark reads."""
     candidate = os.path.join(tables_dir, f"{name}.parquet")
+    alt = os.path.join(tables_dir, name)
+    if spark is not None:
+        if not storage.exists(spark, candidate) and storage.exists(spark, alt):
+            return alt
+        return candidate
     if tables_dir.startswith(("/", "file:")) and not os.path.exists(candidate.removeprefix("file:")):
-        alt = os.path.join(tables_dir, name)
         if os.path.exists(alt.removeprefix("file:")):
             return alt
     return candidate
@@ -111,7 +117,7 @@ class Tables:
         self.tables_dir = tables_dir
 
     def path(self, name: str) -> str:
-        return table_path(self.tables_dir, name)
+        return table_path(self.tables_dir, name, self.spark)
 
     def plays(self, seasons: Iterable[int] | None = None) -> DataFrame:
         return read_plays(self.spark, self.path("plays"), seasons)
