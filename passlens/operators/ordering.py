@@ -19,19 +19,20 @@ from passlens.sources.checkpoints import materialize
 _PART_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
-def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
+def with_position(df: DataFrame, order: list[Column], name: str = "position", dtype: str = "int") -> DataFrame:
     """Add ``name``: the 1-based position of each row when ``df`` is sorted
-    by ``order``. The order must be total (end it with a unique key), so
-    that every computation of a partition sorts its rows the same way.
-
-    The input is checkpointed to the session's checkpoint folder first: the
-    range partitioner samples its input before the shuffle, and reading the
-    sample from the checkpoint spares computing the input twice. The counts
-    and the rows they are added to then share one range shuffle.
+    by ``order``. End the order with a unique key where equal rows must keep
+    their places between runs.
+
+    The range-partitioned, numbered rows are written to the session's
+    checkpoint folder, and both the per-partition counts and the positions
+    are taken from that one copy. Two separate range shuffles could draw
+    different boundaries, and offsets from one would not fit the other.
+    ``dtype`` is the column's type; use ``bigint`` for more than two billion
+    rows.
     """
-    ranged = (
-        materialize(df)
-        .repartitionByRange(*order)
+    ranged = materialize(
+        df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_row_id", F.monotonically_increasing_id())
     )
@@ -43,6 +44,6 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     local = F.col("_row_id") - F.shiftleft(F.col("_part"), _PART_BITS)
     return (
         ranged.join(F.broadcast(offsets), part == F.col("_part"), "inner")
-        .withColumn(name, (F.col("_offset") + local + F.lit(1)).cast("int"))
+        .withColumn(name, (F.col("_offset") + local + F.lit(1)).cast(dtype))
         .drop("_row_id", "_part", "_offset")
     )
