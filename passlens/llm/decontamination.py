@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from itertools import repeat
+from collections.abc import Sequence
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
@@ -28,6 +29,7 @@ RECALL = 0.99  # share of copies with that many edits that the sampling must fin
 SAMPLES = 3  # steps of the embedding in one hash
 LEAST_WORDS = 8  # shorter items are phrases that any text may hold
 ITEMS_PER_PASS = 20_000  # items whose index is sent to the tasks at a time
+TOGETHER = 256  # texts searched in one go
 _MOST_REPETITIONS = 400
 _WORD = re.compile(r"[^\W_]+")
 _LEAKS = "array<struct<item_id:long,edits:int,first_word:int,last_word:int>>"
@@ -144,45 +146,52 @@ class PassageIndex:
                 words[at : at + (kind == 1)] = [0]
         return np.array(words, np.int64)
 
-    def find(self, text: str | None) -> list[tuple[int, int, int, int]]:
-        """(item id, edits, first word, word after the last) of each item
-        found in the text, at its best place."""
-        words = words_of(text)
-        n = len(words)
-        ids = np.fromiter(map(self.vocabulary.get, words, repeat(0)), np.int64, n)
-        best: dict[int, tuple[int, int, int]] = {}
+    def find(self, texts: Sequence[str | None]) -> list[list[tuple[int, int, int, int]]]:
+        """For each text, (item id, edits, first word, word after the last)
+        of each item found in it, at its best place."""
+        # The texts are searched as one, with gaps that no passage spans.
+        gap = np.zeros(max((c.steps for c in self.classes), default=0) + 1, np.int64)
+        parts, starts, end = [], [], 0
+        for text in texts:
+            words = words_of(text)
+            starts.append(end)
+            parts += (np.fromiter(map(self.vocabulary.get, words, repeat(0)), np.int64, len(words)), gap)
+            end += len(words) + len(gap)
+        ids, begin = np.concatenate([*parts, gap]), np.array(starts)
+        best: dict[tuple[int, int], tuple[int, int, int]] = {}
         for c in self.classes:
-            if n < c.window:
-                continue
             # A passage with few edits has few words that no such item has.
-            foreign = np.concatenate(([0], np.cumsum(~c.known[ids])))
-            starts = np.nonzero(foreign[c.window :] - foreign[: n - c.window + 1] <= c.edits)[0]
-            if not len(starts):
-                continue
-            padded = np.append(ids, np.zeros(c.steps + 1, np.int64))
+            foreign = np.concatenate(([0], np.cumsum(~c.known[ids[:end]])))
+            near = np.nonzero(foreign[c.window :] - foreign[: -c.window] <= c.edits)[0]
             tried = set()
-            for drawn in c.repetitions:
-                keys, left = drawn.walk(padded, starts)
+            for drawn in c.repetitions if len(near) else ():
+                keys, left = drawn.walk(ids, near)
                 low, high = np.searchsorted(drawn.sorted, keys), np.searchsorted(drawn.sorted, keys, "right")
                 for i in range(len(keys)):
-                    tried.update((int(item), int(starts[left[i]])) for item in c.items[drawn.order[low[i] : high[i]]])
-            self._verify(ids, sorted(tried), best)
-        return [(self.ids[i], *found) for i, found in sorted(best.items())]
-
-    def _verify(self, ids: np.ndarray, tried: list[tuple[int, int]], best: dict[int, tuple[int, int, int]]) -> None:
+                    tried.update((int(item), int(near[left[i]])) for item in c.items[drawn.order[low[i] : high[i]]])
+            self._verify(ids, begin, sorted(tried), best)
+        found: list[list[tuple[int, int, int, int]]] = [[] for _ in texts]
+        for (text, n), (edits, first, last) in sorted(best.items()):
+            found[text].append((self.ids[n], edits, first - starts[text], last - starts[text]))
+        return found
+
+    def _verify(self, ids: np.ndarray, begin: np.ndarray, tried: list[tuple[int, int]], best: dict[tuple[int, int], tuple[int, int, int]]) -> None:
         done: dict[int, int] = {}  # item: word up to which its exact search has come
         for n, start in tried:
             item = self.items[n]
             allowed = int(EDITS * len(item))
-            if start + len(item) <= done.get(n, -1):
+            if start + len(item) + allowed <= done.get(n, -1):
                 continue
             # One search also covers the agreeing windows that start a little later.
-            low, high = max(0, start - allowed), start + 2 * len(item) + allowed
+            text = int(np.searchsorted(begin, start, "right")) - 1
+            low, high = max(int(begin[text]), start - allowed), start + 2 * len(item) + allowed
+            if text + 1 < len(begin):
+                high = min(high, int(begin[text + 1]))
             done[n] = high
             edits, end = edit_distance(item, ids[low:high])
-            if edits <= allowed and (n not in best or edits < best[n][0]):
+            if edits <= allowed and ((text, n) not in best or edits < best[text, n][0]):
                 back, length = edit_distance(item[::-1], ids[low : low + end][::-1])
-                best[n] = (edits, low + end - length, low + end)
+                best[text, n] = (edits, low + end - length, low + end)
 
 
 def leaks(benchmark: DataFrame, text: Column) -> Column:
@@ -203,7 +212,8 @@ def _finder(index: PassageIndex):
 
     @F.pandas_udf(_LEAKS)
     def find(texts: pd.Series) -> pd.Series:
-        return pd.Series([[dict(zip(names, leak, strict=True)) for leak in index.find(t)] for t in texts], dtype=object)
+        found = chain.from_iterable(index.find(texts[at : at + TOGETHER]) for at in range(0, len(texts), TOGETHER))
+        return pd.Series([[dict(zip(names, leak, strict=True)) for leak in own] for own in found], dtype=object)
 
     return find
 

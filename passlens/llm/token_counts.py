@@ -15,7 +15,6 @@ import math
 import os
 from collections.abc import Iterator, Mapping
 from functools import lru_cache
-from itertools import chain
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -42,33 +41,36 @@ def load_pieces(model_file: str) -> dict[str, float]:
 
 def count_tokens(words: set[str], pieces: Mapping[str, float]) -> dict[str, int]:
     """Tokens of each word's best split. A character outside the vocabulary
-    costs one token per UTF-8 byte. Equal sums go to fewer tokens."""
-    longest = max(map(len, pieces), default=1)
+    costs one token per UTF-8 byte. Of equal sums, the one with the longer
+    last piece counts."""
     rare = min(pieces.values(), default=0.0) - 10
-    starts = {p[:n] for p in pieces for n in range(1, len(p) + 1)}
+    # Beginnings of pieces stand in the table too, without a score.
+    table: dict[str, float | None] = dict.fromkeys(p[:n] for p in pieces for n in range(1, len(p)))
+    table.update(pieces)
+    look = table.get
     counts, before = {}, ""
-    best: list[tuple[float, int]] = [(0.0, 0)]  # best score and minus its tokens, after each character
-    open_at: list[list[int]] = [[]]  # where pieces that may still grow begin, after each character
+    # After each character: best score, its tokens, and where pieces that may still grow begin.
+    score, tokens, growing = [0.0], [0], [[]]
     for word in sorted(words):
         text = MARK + word
         shared = len(os.path.commonprefix((before, text)))
-        del best[shared + 1 :], open_at[shared + 1 :]
+        del score[shared + 1 :], tokens[shared + 1 :], growing[shared + 1 :]
         for end in range(shared + 1, len(text) + 1):
-            size = len(text[end - 1].encode("utf-8", "replace"))
-            score, tokens = best[end - 1]
-            top, growing = (score + rare * size, tokens - size), []
-            for start in chain(open_at[-1], (end - 1,)):
-                piece = text[start:end]
-                if piece in starts:
-                    if end - start < longest:
-                        growing.append(start)
-                    if (p := pieces.get(piece)) is not None:
-                        score, tokens = best[start]
-                        if (option := (score + p, tokens - 1)) > top:
-                            top = option
-            best.append(top)
-            open_at.append(growing)
-        counts[word], before = -best[-1][1], text
+            best, n, alive = None, 0, []
+            for start in (*growing[-1], end - 1):
+                p = look(text[start:end], 0)
+                if p == 0:
+                    continue
+                alive.append(start)
+                if p is not None and (best is None or score[start] + p > best):
+                    best, n = score[start] + p, tokens[start] + 1
+            if best is None:
+                size = len(text[end - 1].encode("utf-8", "replace"))
+                best, n = score[-1] + rare * size, tokens[-1] + size
+            score.append(best)
+            tokens.append(n)
+            growing.append(alive)
+        counts[word], before = tokens[-1], text
     return counts
 
 
