@@ -13,16 +13,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for every node of ``edges`` (``a``, ``b``).
 
     In each round every node points at the first of its neighbours and
-    itself in an order drawn by a hash, then at what that one points at, and
-    the edges are drawn anew between the nodes pointed at. Few of the nodes
-    are left after each round, whatever the graph looks like. The steps are
+    itself, then at what that one points at, and the edges are drawn anew
+    between the nodes pointed at. The first round goes by the nodes' own
+    order, which settles stars around their smallest node at once; later
+    ones by an order drawn by a hash, which leaves few nodes after each
+    round whatever the graph looks like. The steps are
     then followed from the last round back to the first."""
     steps = []
     left = materialize(edges.where("a <> b").select("a", "b").distinct())
     nothing = left.select(F.col("a").alias("node"), F.col("b").alias("component"))
     while not left.isEmpty():
         both = left.select(F.col("a").alias("node"), F.col("b").alias("near")).union(left.select("b", "a"))
-        place = lambda c: F.struct(F.xxhash64(c, F.lit(len(steps))).alias("at"), F.col(c).alias("node"))
+        place = lambda c: F.struct((F.xxhash64(c, F.lit(len(steps))) if steps else F.lit(0)).alias("at"), F.col(c).alias("node"))
         first = materialize(both.groupBy("node").agg(F.least(F.min(place("near")), F.min(place("node"))).alias("to")).select("node", "to.node").toDF("node", "to"))
         onward = first.select(F.col("node").alias("to"), F.col("to").alias("onward"))
         step = materialize(first.join(onward, "to").select("node", F.col("onward").alias("to")))

@@ -15,11 +15,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from passlens.llm.components import connected_components
 from passlens.llm.tables import read_table, stored
+from passlens.sources.checkpoints import materialize
 
 SHINGLE = 5
 SIMILAR = 80  # percent of the union that two sets must share
@@ -29,7 +30,7 @@ SIMILAR = 80  # percent of the union that two sets must share
 KEYS, ORDERS = 50, 4
 BITMAP_BITS = 2048
 LEAF = 16  # documents in a leaf of a tree, and children of an inner node
-TREE_ROWS = 1000  # documents in one tree; larger groups are split
+TREE_ROWS, TREE_SHINGLES = 1000, 4_000_000  # most documents and shingles in one tree; larger groups are split
 _RNG = np.random.default_rng(11)
 _BYTES = _RNG.integers(1, 1 << 63, 256, np.uint64) | np.uint64(1)
 _PLACES = _RNG.integers(1, 1 << 63, SHINGLE, np.uint64) | np.uint64(1)
@@ -78,32 +79,31 @@ def _keys(found: np.ndarray) -> np.ndarray:
     return key.view(np.int64)
 
 
-def _bitmap(found: np.ndarray) -> bytes:
+def _bitmap(found: np.ndarray) -> np.ndarray:
     bits = np.zeros(BITMAP_BITS, bool)
     bits[(found >> np.uint64(40)) % np.uint64(BITMAP_BITS)] = True
-    return np.packbits(bits).tobytes()
+    return np.packbits(bits).view(np.uint64)
 
 
 def signatures(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, and of sets that are not empty a digest
-    (``same``), the ``keys`` and the token ``bitmap``."""
+    (``same``) and the ``keys``."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, same, keys, bitmaps = [], [], [], []
+            sizes, same, keys = [], [], []
             for text in batch.column("text"):
                 found = shingles(text.as_py())
                 sizes.append(len(found))
                 same.append(np.array([found.sum(), _stir(found + _ODD).sum()]).tobytes() if len(found) else None)
                 keys.append(_keys(found) if len(found) else None)
-                bitmaps.append(_bitmap(found) if len(found) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(same, pa.binary()), pa.array(keys, pa.list_(pa.int64())), pa.array(bitmaps, pa.binary())],
-                ["doc_id", "n_shingles", "same", "keys", "bitmap"],
+                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(same, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "same", "keys"],
             )
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sign, "doc_id long, n_shingles long, same binary, keys array<long>, bitmap binary"
+        sign, "doc_id long, n_shingles long, same binary, keys array<long>"
     )
 
 
@@ -129,19 +129,38 @@ class SignatureTree:
         return overlap * (100 + SIMILAR) >= SIMILAR * (low[a] + low[b])
 
 
-def join_tree(sizes: np.ndarray, bitmaps: np.ndarray, parts: np.ndarray, asks: np.ndarray, spanning: bool) -> Iterator[tuple[int, int]]:
-    """Pairs of documents in different ``parts`` that may link, one of which
-    ``asks``. With ``spanning``, a pair is left out once earlier ones
-    connect its documents, so that alike documents don't give all pairs."""
+def similar(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether two shingle sets link."""
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * both >= SIMILAR * (len(a) + len(b) - both)
+
+
+def _root(up: dict[int, int], part: int) -> int:
+    while up[part] != part:
+        up[part] = part = up[up[part]]
+    return part
+
+
+def stars(links: Iterator[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The smallest node of each group that ``links`` connect, with each of
+    the others."""
+    up: dict[int, int] = {}
+    for a, b in links:
+        up.setdefault(a, a), up.setdefault(b, b)
+        one, two = _root(up, a), _root(up, b)
+        up[max(one, two)] = min(one, two)
+    return [(_root(up, node), node) for node in up if up[node] != node]
+
+
+def join_tree(sets: list[np.ndarray], parts: np.ndarray, asks: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Links between documents of different ``parts``, one of which ``asks``.
+    Documents that earlier links connect are not compared any more, so alike
+    documents don't give all pairs, yet the links connect all they should."""
+    sizes = np.array([len(s) for s in sets], np.int64)
     order = np.argsort(sizes, kind="stable")
-    tree = SignatureTree(sizes[order], bitmaps[order])
+    tree = SignatureTree(sizes[order], np.stack([_bitmap(sets[i]) for i in order]))
     up = {int(p): int(p) for p in parts}
 
-    def root(part: int) -> int:
-        while up[part] != part:
-            up[part] = part = up[up[part]]
-        return part
-
     def walk(level: int, a: int, b: int) -> Iterator[tuple[int, int]]:
         below = len(tree.levels[level - 1][0])
         left = np.arange(a * LEAF, min(below, (a + 1) * LEAF))
@@ -158,50 +177,33 @@ def join_tree(sizes: np.ndarray, bitmaps: np.ndarray, parts: np.ndarray, asks: n
             return
         p, q = order[x], order[y]
         for i in np.nonzero((parts[p] != parts[q]) & (asks[p] | asks[q]))[0]:
-            one, two = root(int(parts[p[i]])), root(int(parts[q[i]]))
-            if one != two:
-                if spanning:
-                    up[two] = one
+            one, two = _root(up, int(parts[p[i]])), _root(up, int(parts[q[i]]))
+            if one != two and similar(sets[p[i]], sets[q[i]]):
+                up[two] = one
                 yield int(p[i]), int(q[i])
 
-    if len(sizes) > 1:
+    if len(sets) > 1:
         yield from walk(len(tree.levels) - 1, 0, 0)
 
 
-def tree_candidates(members: DataFrame, spanning: bool) -> DataFrame:
-    """Distinct pairs ``a`` < ``b`` from one tree per ``key`` and ``split``."""
+def tree_links(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """What one tree per ``key`` and ``split`` connects: the smallest node
+    ``a`` of each group found, with each other node ``b``."""
 
     def join(table: pa.Table) -> pa.Table:
         column = lambda name: table.column(name).to_numpy()
-        nodes = column("node")
-        bitmaps = np.frombuffer(b"".join(table.column("bitmap").to_pylist()), np.uint64).reshape(len(nodes), -1)
-        pairs = list(join_tree(column("n"), bitmaps, column("part"), column("asks"), spanning))
-        found = np.sort(nodes[np.array(pairs, np.int64).reshape(-1, 2)], axis=1)
+        nodes, sets = column("node"), [shingles(t.as_py()) for t in table.column("text")]
+        links = join_tree(sets, column("part"), column("asks"))
+        found = np.array(stars((int(nodes[a]), int(nodes[b])) for a, b in links), np.int64).reshape(-1, 2)
         return pa.table({"a": found[:, 0], "b": found[:, 1]})
 
-    grouped = members.select("key", "split", "node", "part", "n", "bitmap", "asks").groupBy("key", "split")
-    return grouped.applyInArrow(join, "a long, b long").distinct()
+    full = members.join(texts.withColumnRenamed("doc_id", "node"), "node")
+    return full.select("key", "split", "node", "part", "asks", "text").groupBy("key", "split").applyInArrow(join, "a long, b long")
 
 
-def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The ``pairs`` whose full shingle sets are similar enough."""
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for one, two in zip(batch.column("text_a"), batch.column("text_b"), strict=True):
-                a, b = shingles(one.as_py()), shingles(two.as_py())
-                both = len(np.intersect1d(a, b, assume_unique=True))
-                keep.append(100 * both >= SIMILAR * (len(a) + len(b) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    a = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-    b = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long")
-
-
-def _split(rows: F.Column) -> F.Column:
-    return F.ceil(rows / TREE_ROWS).cast("int")
+def _splits(rows: str, shingles_in_all: str) -> Column:
+    """Trees for a group, so that each has a bounded size."""
+    return F.ceil(F.greatest(F.col(rows) / TREE_ROWS, F.col(shingles_in_all) / TREE_SHINGLES)).cast("int")
 
 
 def _first_members(groups: DataFrame, members: DataFrame) -> DataFrame:
@@ -209,23 +211,30 @@ def _first_members(groups: DataFrame, members: DataFrame) -> DataFrame:
     split, and the group's first node stands in every part."""
     best = Window.partitionBy("node").orderBy(F.col("rows").desc(), "key")
     own = members.join(groups, "key").withColumn("nth", F.row_number().over(best)).where("nth = 1")
-    own = own.select("key", "node", "first", _split(F.col("rows")).alias("splits"))
+    own = own.select("key", "node", "first", _splits("rows", "size").alias("splits"))
     dealt = own.select("key", "node", F.pmod(F.xxhash64("node"), F.col("splits")).cast("int").alias("split"))
-    heads = own.select("key", "first", "splits").distinct()
+    heads = own.where("splits > 1").select("key", "first", "splits").distinct()
     heads = heads.select("key", F.col("first").alias("node"), F.explode(F.sequence(F.lit(0), F.col("splits") - 1)).alias("split"))
-    return dealt.union(heads).distinct().withColumn("asks", F.lit(True))
+    both = dealt.withColumn("head", F.lit(False)).union(heads.withColumn("head", F.lit(True)))
+    return both.groupBy("key", "node", "split").agg(F.min("head").alias("head"))
 
 
-def _open_members(groups: DataFrame, members: DataFrame, parts: DataFrame) -> DataFrame:
-    """The groups that still hold several parts. Nodes outside a group's
+def _open_members(members: DataFrame, first: DataFrame, parts: DataFrame) -> DataFrame:
+    """Members of the groups that may still hide a link: those with several
+    parts whose nodes were not all in one tree. Nodes outside a group's
     largest part ask all others, in every split of the group."""
-    now = members.join(parts.withColumnRenamed("component", "part"), "node", "left").withColumn("part", F.coalesce("part", "node"))
-    per_part = now.groupBy("key", "part").agg(F.count(F.lit(1)).alias("rows"))
-    open_groups = per_part.groupBy("key").agg(
-        F.max(F.struct("rows", "part"))["part"].alias("main"), F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("parts")
-    ).where("parts > 1")
-    placed = now.join(open_groups.select("key", "main", _split(F.col("rows")).alias("splits")), "key")
-    placed = placed.withColumn("asks", F.col("part") != F.col("main"))
+    tree = first.where("not head").select("node", F.xxhash64("key", "split").alias("tree"))
+    now = members.join(tree, "node", "left").join(parts, "node", "left")
+    now = stored(now.withColumn("part", F.coalesce("part", "node")), "shingle-open")
+    per_part = now.groupBy("key", "part").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("n").alias("size"), F.min("tree").alias("low"), F.max("tree").alias("high")
+    )
+    groups = per_part.groupBy("key").agg(
+        F.max(F.struct("rows", "part"))["part"].alias("main"), F.sum("rows").alias("rows"), F.sum("size").alias("size"),
+        F.count(F.lit(1)).alias("parts"), F.min("low").alias("low"), F.max("high").alias("high"),
+    )
+    groups = groups.where("parts > 1 and low <> high").select("key", "main", _splits("rows", "size").alias("splits"))
+    placed = now.join(groups, "key").withColumn("asks", F.col("part") != F.col("main"))
     own = F.array(F.pmod(F.xxhash64("node"), F.col("splits")).cast("int"))
     where = F.when(F.col("asks"), F.sequence(F.lit(0), F.col("splits") - 1)).otherwise(own)
     return placed.select("key", "node", "part", "asks", F.explode(where).alias("split"))
@@ -244,26 +253,23 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     # Exact copies have one node, named by their smallest id.
     nodes = stored(
         signed.where("same is not null").groupBy("same")
-        .agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n"), F.first("keys").alias("keys"), F.first("bitmap").alias("bitmap"), F.count(F.lit(1)).alias("copies")),
+        .agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n"), F.first("keys").alias("keys"), F.count(F.lit(1)).alias("copies")),
         "shingle-sets",
     )
     named = nodes.where("node is not null")
-    keyed = named.select("node", F.explode("keys").alias("key"))
-    groups = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("rows"), F.min("node").alias("first"), F.sum(F.xxhash64("node") % (1 << 40)).alias("sum"))
+    keyed = named.select("node", "n", F.explode("keys").alias("key"))
+    groups = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("rows"), F.sum("n").alias("size"), F.min("node").alias("first"), F.sum(F.xxhash64("node") % (1 << 40)).alias("sum"))
     # Many keys have the same members; one of them is enough.
-    groups = stored(groups.where("rows > 1").groupBy("rows", "first", "sum").agg(F.min("key").alias("key")).drop("sum"), "shingle-groups")
+    groups = stored(groups.where("rows > 1").groupBy("rows", "size", "first", "sum").agg(F.min("key").alias("key")).drop("sum"), "shingle-groups")
     members = stored(keyed.join(groups.select("key"), "key"), "shingle-members")
     candidates = members.select(F.col("node").alias("doc_id")).distinct()
     texts = stored(documents.select(F.col("doc_id").cast("long"), "text").join(candidates, "doc_id", "left_semi").distinct(), "shingle-texts")
-    bitmaps = named.select("node", "n", "bitmap")
-
-    first = _first_members(groups, members).withColumn("part", F.col("node"))
-    links = stored(linked(tree_candidates(first.join(bitmaps, "node"), True), texts), "shingle-links")
-    parts = connected_components(links)
-    rest = _open_members(groups, members, parts)
-    more = stored(linked(tree_candidates(rest.join(bitmaps, "node"), False), texts), "shingle-links")
-    if not more.isEmpty():
-        parts = connected_components(links.union(more))
+
+    first = stored(_first_members(groups, members), "shingle-trees")
+    links = materialize(tree_links(first.withColumns({"part": F.col("node"), "asks": F.lit(True)}), texts))
+    so_far = links.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("part"))
+    more = tree_links(_open_members(members, first, so_far), texts)
+    parts = connected_components(links.union(more))
 
     named = nodes.select("same", "node", "copies").join(parts, "node", "left").select("same", "copies", F.coalesce("component", "node").alias("component"))
     return _spread(signed.select("doc_id", "n_shingles", "same"), named)
