@@ -14,6 +14,7 @@ from itertools import repeat
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,14 +27,15 @@ PRIOR = 20.0  # weight, in words, of the word frequencies behind each bigram est
 def vocabulary(texts: DataFrame, size: int = VOCABULARY) -> list[str]:
     """The most frequent words of all ``texts``, in order."""
 
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
             words: Counter[str] = Counter()
-            for text in frame.text:
-                words.update(text.lower().split())
-            yield pd.DataFrame({"word": list(words), "n": list(words.values())})
+            for text in batch.column("text"):
+                words.update(text.as_py().lower().split())
+            columns = [pa.array(list(words), pa.string()), pa.array(list(words.values()), pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["word", "n"])
 
-    counts = texts.where("text is not null").select("text").mapInPandas(count, "word string, n long")
+    counts = texts.where("text is not null").select("text").mapInArrow(count, "word string, n long")
     top = counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.col("n").desc(), "word").limit(size)
     return [r["word"] for r in top.collect()]
 
