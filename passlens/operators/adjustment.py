@@ -131,7 +131,7 @@ def _solve(system: _ReducedSystem, tol: float = 1e-13) -> list[float]:
     norm_b = math.sqrt(sum(b * b for b in system.rhs)) or 1.0
     for _ in range(4 * dim + 20):
         if math.sqrt(sum(a * a for a in r)) <= tol * norm_b:
-            break
+            return x
         kp = system.apply(p)
         alpha = rz / sum(a * b for a, b in zip(p, kp))
         x = [xi + alpha * pi for xi, pi in zip(x, p)]
@@ -140,7 +140,7 @@ def _solve(system: _ReducedSystem, tol: float = 1e-13) -> list[float]:
         rz_new = sum(a * b for a, b in zip(r, z))
         p = [zi + (rz_new / rz) * pi for zi, pi in zip(z, p)]
         rz = rz_new
-    return x
+    raise RuntimeError(f"the ridge fit did not converge in {4 * dim + 20} steps")
 
 
 def opponent_adjusted_epa(dropbacks: DataFrame, lam: float = RIDGE_PENALTY) -> DataFrame:

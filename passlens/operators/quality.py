@@ -142,10 +142,8 @@ def violation_reason() -> Column:
 
 
 def split_bad_plays(plays: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Valid rows unchanged, and invalid rows with their key and reason."""
+    """Valid rows unchanged, and invalid rows whole, with the ``reason``."""
     checked = plays.withColumn("_reason", violation_reason())
     good = checked.where(F.col("_reason").isNull()).drop("_reason")
-    bad = checked.where(F.col("_reason").isNotNull()).select(
-        "game_id", "play_id", "ingested_at", F.col("_reason").alias("reason")
-    )
+    bad = checked.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
     return good, bad

@@ -301,20 +301,21 @@ def quarantine_bad_plays_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     good, bad = quality.split_bad_plays(Tables(spark, tables_dir).plays())
     bad.write.mode("overwrite").parquet(f"{out}/quarantine")
     write_season_partitions(good, f"{out}/checked_plays")
-    return spark.read.schema(bad.schema).parquet(f"{out}/quarantine")
+    stored = spark.read.schema(bad.schema).parquet(f"{out}/quarantine")
+    return stored.select("game_id", "play_id", "ingested_at", "reason")
 
 
-def ingest_plays_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_plays_job(spark: SparkSession, tables_dir: str, run_id: str | None = None) -> DataFrame:
     """Load the plays file into a season-partitioned table in the shared
     workspace and return the table as written."""
-    out = workspace.job_dir(spark, "ingest_plays")
+    out = workspace.job_dir(spark, "ingest_plays", run_id)
     return ingest_plays(spark, table_path(tables_dir, "plays", spark), f"{out}/plays")
 
 
-def merge_play_corrections_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def merge_play_corrections_job(spark: SparkSession, tables_dir: str, run_id: str | None = None) -> DataFrame:
     """Merge the plays feed into a new curated current-plays table and
     return the curated table."""
-    out = workspace.job_dir(spark, "merge_play_corrections")
+    out = workspace.job_dir(spark, "merge_play_corrections", run_id)
     plays = Tables(spark, tables_dir).plays()
     merge_into_current(spark, plays, f"{out}/current_plays", f"{out}/staging", reuse_staging=False)
     return read_season_table(spark, f"{out}/current_plays")
@@ -328,10 +329,10 @@ def export_report_csv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_csv_export(spark, f"{out}/report_csv", rows.schema)
 
 
-def refresh_season_summaries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def refresh_season_summaries_job(spark: SparkSession, tables_dir: str, run_id: str | None = None) -> DataFrame:
     """Rebuild the regular-season and postseason summaries of every season
     into a table partitioned by season and game type, and return it."""
-    out = workspace.job_dir(spark, "refresh_season_summaries")
+    out = workspace.job_dir(spark, "refresh_season_summaries", run_id)
     t = Tables(spark, tables_dir)
     current = current_plays_in_seasons(t.plays(), ALL_SEASONS)
     return refresh.refresh_season_summaries(spark, current, t.schedules(), t.rosters(), t.teams(), f"{out}/summaries")
@@ -340,37 +341,39 @@ def refresh_season_summaries_job(spark: SparkSession, tables_dir: str) -> DataFr
 # --- streams -----------------------------------------------------------------
 
 
-def _stream(spark: SparkSession, tables_dir: str, job: str, views: dict) -> str:
-    state = workspace.job_dir(spark, job)
+def _stream(spark: SparkSession, tables_dir: str, job: str, views: dict, run_id: str | None) -> str:
+    """Run a stream to the end of what has landed. The same ``run_id``
+    resumes an earlier run; without one a new run begins."""
+    state = workspace.job_dir(spark, job, run_id)
     upsert.run_upsert_stream(spark, table_path(tables_dir, "plays", spark), state, views)
     return state
 
 
-def stream_plays_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    state = _stream(spark, tables_dir, "stream_plays_upsert", {})
+def stream_plays_upsert_job(spark: SparkSession, tables_dir: str, run_id: str | None = None) -> DataFrame:
+    state = _stream(spark, tables_dir, "stream_plays_upsert", {}, run_id)
     return upsert.read_current(spark, state)
 
 
-def stream_passer_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_passer_summary_job(spark: SparkSession, tables_dir: str, run_id: str | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
     view = live.summary_view(t.schedules(), t.rosters(), t.teams())
-    state = _stream(spark, tables_dir, "stream_passer_summary", {"passer_summary": view})
+    state = _stream(spark, tables_dir, "stream_passer_summary", {"passer_summary": view}, run_id)
     return upsert.read_view(spark, state, "passer_summary", SUMMARY)
 
 
-def stream_weekly_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    state = _stream(spark, tables_dir, "stream_weekly_stats", {"weekly_stats": live.weekly_view})
+def stream_weekly_stats_job(spark: SparkSession, tables_dir: str, run_id: str | None = None) -> DataFrame:
+    state = _stream(spark, tables_dir, "stream_weekly_stats", {"weekly_stats": live.weekly_view}, run_id)
     return upsert.read_view(spark, state, "weekly_stats", live.WEEKLY_SCHEMA)
 
 
-def stream_game_starters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    state = _stream(spark, tables_dir, "stream_game_starters", {"game_starters": live.starters_view})
+def stream_game_starters_job(spark: SparkSession, tables_dir: str, run_id: str | None = None) -> DataFrame:
+    state = _stream(spark, tables_dir, "stream_game_starters", {"game_starters": live.starters_view}, run_id)
     return upsert.read_view(spark, state, "game_starters", live.STARTER_SCHEMA)
 
 
-def stream_passer_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_passer_records_job(spark: SparkSession, tables_dir: str, run_id: str | None = None) -> DataFrame:
     view = live.records_view(Tables(spark, tables_dir).schedules())
-    state = _stream(spark, tables_dir, "stream_passer_records", {"passer_records": view})
+    state = _stream(spark, tables_dir, "stream_passer_records", {"passer_records": view}, run_id)
     return upsert.read_view(spark, state, "passer_records", live.RECORD_SCHEMA)
 
 

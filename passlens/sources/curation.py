@@ -83,9 +83,8 @@ def merge_into_current(
     An incoming row replaces the stored row of its play only when it was
     ingested later, and is inserted when the play is new; so merging the
     same rows again, older rows, or the rows in any order or split leaves
-    the same table. Only the weeks that hold incoming rows are read and
-    rewritten: every delivery of a play carries the season and week of its
-    game, so a play's stored version lives in the same partition.
+    the same table. Only the weeks that incoming rows name, or that hold
+    their plays now, are read in full and rewritten.
 
     The merged weeks are first written to ``staging_path`` and then swapped
     into the table with a dynamic partition overwrite. With
@@ -94,6 +93,13 @@ def merge_into_current(
     the swap cannot lose stored rows.
     """
     parts = list(CURATED_PARTITIONS)
+    scope: list[tuple] = []
+    if storage.exists(spark, table_path):
+        # A correction may give a play another week, so the partitions that
+        # hold the incoming plays now are rewritten too.
+        held = read_season_table(spark, table_path).join(updates.select(*PLAY_KEY), on=list(PLAY_KEY), how="left_semi")
+        # At most one row per season and week.
+        scope = [tuple(r) for r in updates.select(*parts).union(held.select(*parts)).distinct().collect()]
     if not (reuse_staging and storage.is_complete(spark, staging_path)):
         incoming = current_plays(updates.select(*schemas.PLAYS.fieldNames()))
         if not storage.exists(spark, table_path):
@@ -102,11 +108,10 @@ def merge_into_current(
             write_season_partitions(incoming, table_path, CURATED_PARTITIONS)
             return read_season_table(spark, table_path).select(*parts).distinct()
         stored = read_season_table(spark, table_path)
-        # At most one row per season and week of the ten seasons.
-        touched = F.broadcast(updates.select(*parts).distinct())
+        touched = F.broadcast(spark.createDataFrame(scope, stored.select(*parts).schema))
         affected = stored.join(touched, on=parts, how="left_semi")
         merged = current_plays(affected.unionByName(incoming))
         write_season_partitions(merged, staging_path, CURATED_PARTITIONS, replace_all=True)
     staged = read_season_table(spark, staging_path)
-    write_season_partitions(staged, table_path, CURATED_PARTITIONS)
-    return staged.select(*parts).distinct()
+    write_season_partitions(staged, table_path, CURATED_PARTITIONS, scope=scope)
+    return spark.createDataFrame(scope, staged.select(*parts).schema)

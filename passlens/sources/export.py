@@ -14,6 +14,8 @@ CSV_OPTIONS = {
     "escape": '"',
     "emptyValue": '""',
     "nullValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
@@ -28,5 +30,5 @@ def export_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read an export back with its declared types; ``""`` is the empty
     string and an empty field is NULL."""
-    reader = spark.read.schema(schema).option("header", "true").option("quote", '"').option("escape", '"')
+    reader = spark.read.schema(schema).option("header", "true").option("quote", '"').option("escape", '"').option("multiLine", "true")
     return reader.option("emptyValue", "").option("nullValue", None).option("mode", "FAILFAST").csv(path)

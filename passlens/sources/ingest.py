@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from passlens import schemas
 from passlens.sources import storage
-from passlens.sources.tables import conform_schema, _with_seasons
+from passlens.sources.tables import _with_seasons, conform_schema, read_merged
 
 
 def union_seasons(frames: Iterable[DataFrame]) -> DataFrame:
@@ -32,11 +32,12 @@ def read_play_files(spark: SparkSession, paths: str | Iterable[str]) -> DataFram
     paths = [paths] if isinstance(paths, str) else list(paths)
     if not paths:
         raise ValueError("no play files given")
-    return union_seasons(spark.read.parquet(p) for p in paths)
+    return union_seasons(read_merged(spark, p, schemas.PLAYS) for p in paths)
 
 
 def write_season_partitions(
-    df: DataFrame, table_path: str, columns: tuple[str, ...] = ("season",), replace_all: bool = False
+    df: DataFrame, table_path: str, columns: tuple[str, ...] = ("season",), replace_all: bool = False,
+    scope: Iterable[tuple] = (),
 ) -> None:
     """Write ``df`` partitioned by ``columns`` (the season by default),
     replacing exactly the partitions it contains and leaving every other
@@ -48,7 +49,15 @@ def write_season_partitions(
     folder, and small ones not scattered over every task.
 
     With ``replace_all`` the whole folder is replaced instead, and Spark
-    leaves its ``_SUCCESS`` marker at the top once every task committed."""
+    leaves its ``_SUCCESS`` marker at the top once every task committed.
+
+    ``scope`` lists partitions (values of ``columns``) that ``df`` speaks
+    for: those it has no rows for are replaced by an empty one, so that no
+    old rows stay. ``df`` is then evaluated twice; pass a materialized one."""
+    spark = df.sparkSession
+    folders = {tuple(p): "/".join([table_path, *(f"{c}={v}" for c, v in zip(columns, p))]) for p in scope}
+    stored = {p: folder for p, folder in folders.items() if storage.exists(spark, folder)}
+    filled = {tuple(r) for r in df.select(*columns).distinct().collect()} if stored else set()
     (
         df.hint("rebalance", *columns)
         .write.mode("overwrite")
@@ -56,6 +65,9 @@ def write_season_partitions(
         .partitionBy(*columns)
         .parquet(table_path)
     )
+    empty = spark.createDataFrame([], df.drop(*columns).schema)
+    for partition in sorted(set(stored) - filled):
+        empty.write.mode("overwrite").parquet(stored[partition])
 
 
 def read_season_table(spark: SparkSession, table_path: str, schema: T.StructType = schemas.PLAYS) -> DataFrame:
@@ -73,6 +85,7 @@ def ingest_plays(
     """Load raw play files into the plays table, keeping every delivery as
     received. With ``seasons``, only those seasons are loaded and replaced.
     Returns the table as written."""
-    rows = _with_seasons(read_play_files(spark, sources), seasons)
-    write_season_partitions(rows, table_path)
+    chosen = None if seasons is None else sorted({int(s) for s in seasons})
+    rows = _with_seasons(read_play_files(spark, sources), chosen)
+    write_season_partitions(rows, table_path, scope=[(s,) for s in chosen or ()])
     return read_season_table(spark, table_path)

@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable
+from functools import reduce
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,8 +53,23 @@ def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[_conform_column(df, f) for f in schema.fields])
 
 
+def read_merged(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a file, or a folder whose files may differ, with ``schema``. A
+    column that only some files have is NULL on the others' rows, whichever
+    file comes first. Files whose types cannot be merged are conformed one
+    by one."""
+    try:
+        return conform_schema(spark.read.option("mergeSchema", "true").parquet(path), schema)
+    except (PySparkException, Py4JJavaError) as exc:
+        if "CANNOT_MERGE_SCHEMAS" not in str(exc):
+            raise
+    files = spark.read.parquet(path).inputFiles()
+    parts = [conform_schema(spark.read.option("basePath", path).parquet(f), schema) for f in files]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return conform_schema(spark.read.parquet(path), schema)
+    return read_merged(spark, path, schema)
 
 
 def _empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
