@@ -402,6 +402,22 @@ LOW_SAMPLE_WEEKS = (
 FROM weekly WHERE attempts < 10 GROUP BY ALL"""
 )
 
+WEEKLY_ROLLING_EPA = (
+    "WITH "
+    + _DROPBACKS
+    + _RECORDS
+    + """, starts AS (
+  SELECT s.season, s.week, s.season_type, s.posteam AS Team, s.QB, count(d.epa) AS dropbacks, sum(d.epa) AS total
+  FROM game_starters s LEFT JOIN dropbacks d ON d.passer_player_name = s.QB AND d.posteam = s.posteam
+    AND d.season = s.season AND d.week = s.week AND d.season_type = s.season_type
+  GROUP BY ALL
+)
+SELECT season, week, season_type, Team, QB, dropbacks, total / dropbacks AS epa_per_play, count(*) OVER recent AS games,
+  sum(total) OVER recent / sum(dropbacks) OVER recent AS rolling_epa
+FROM starts
+WINDOW recent AS (PARTITION BY QB ORDER BY season, week, season_type, Team ROWS BETWEEN 3 PRECEDING AND CURRENT ROW)"""
+)
+
 _WEEKLY_CTE = """, weekly AS (
   SELECT season, passer_player_name AS QB, week, avg(epa) AS epa_per_play, avg(success) AS success_rate,
     coalesce(sum(pass_attempt), 0)::BIGINT AS attempts

@@ -275,6 +275,12 @@ def passer_game_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.passer_game_log(_dropbacks(spark, tables_dir))
 
 
+def weekly_rolling_epa_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every passer's form over the last four starts."""
+    current = _current(spark, tables_dir)
+    return trends.rolling_epa(records.game_starters(records.game_attempts(current)), db.dropbacks(current))
+
+
 def approx_epa_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.approx_epa_quantiles(_dropbacks(spark, tables_dir))
 

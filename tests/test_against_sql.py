@@ -49,6 +49,7 @@ CASES = {
     "season_trend_job": sql.SEASON_TREND,
     "passer_context_job": sql.PASSER_CONTEXT,
     "weekly_stats_job": sql.WEEKLY_STATS,
+    "weekly_rolling_epa_job": sql.WEEKLY_ROLLING_EPA,
     "low_sample_weeks_job": sql.LOW_SAMPLE_WEEKS,
     "weekly_breakdown_job": sql.WEEKLY_BREAKDOWN,
     "passer_summary_by_id_job": sql.PASSER_SUMMARY_BY_ID,
@@ -102,6 +103,7 @@ ODD_CASES = [
     "merge_play_corrections_job",
     "shared_passer_names_job",
     "weekly_stats_job",
+    "weekly_rolling_epa_job",
 ]
 
 
