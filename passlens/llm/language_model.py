@@ -1,81 +1,114 @@
 """Scoring documents by the cross-entropy difference of two language models.
 
 A target model is counted on chosen documents and a background model on all
-of them. Both are bigram models of the same form over one vocabulary, so
-the difference of their losses per word says how much more a document
-resembles the target than the corpus at large.
+of them. Both are bigram models of the same form over one vocabulary, every
+word of the corpus, so the difference of their losses per word says how much
+more a document resembles the target than the corpus at large.
+
+The counts grow with the corpus and stay distributed. Documents are cut into
+blocks; each block lists its distinct words and bigrams once, and gets back
+just their counts in both models.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from passlens.llm.tables import read_table
+from passlens.llm.tables import read_table, stored
 
-VOCABULARY = 1023  # most frequent words; all others count as one unknown word
 PRIOR = 20.0  # weight, in words, of the word frequencies behind each bigram estimate
-
-
-def vocabulary(texts: DataFrame, size: int = VOCABULARY) -> list[str]:
-    """The most frequent words of all ``texts``, in order."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+BLOCK_CHARS = 1 << 23  # a block is closed once its texts have so many characters
+_START = 0  # stands before the first word of every text
+_ODD = np.uint64(0x9E3779B97F4A7C15)
+_BLOCK = (
+    "block long, place int, gram long, chosen long, n long, "
+    "ids array<long>, sizes binary, places binary, heads binary, tails binary"
+)
+_SCHEMA = pa.schema(
+    [("block", pa.int64()), ("place", pa.int32()), ("gram", pa.int64()), ("chosen", pa.int64()), ("n", pa.int64())]
+    + [("ids", pa.list_(pa.int64()))] + [(c, pa.binary()) for c in ("sizes", "places", "heads", "tails")]
+)
+_SCORES = "doc_id long, n_words long, target_loss double, background_loss double"
+
+
+class _WordHashes(dict):
+    """Even 63-bit hashes of words, each computed once."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = found = xxhash.xxh64_intdigest(word.encode("utf-8", "replace")) >> 2 << 1
+        return found
+
+
+def count_block(texts: list[str | None], chosen: np.ndarray) -> dict[str, np.ndarray]:
+    """The distinct words and bigrams (``gram``: hashes, odd for bigrams) of
+    some texts with their counts in the ``chosen`` texts and in all, the two
+    words of each bigram (``heads``, ``tails``), and the bigram at each word
+    of the texts (``places``)."""
+    hashes = _WordHashes()
+    words = [(text or "").lower().split() for text in texts]
+    sizes = np.array([len(w) for w in words], np.int64)
+    # Every text that has words is preceded by the start sign.
+    used = np.nonzero(sizes)[0]
+    row = np.repeat(used, sizes[used] + 1)
+    first = np.cumsum(sizes[used] + 1) - sizes[used] - 1
+    following = np.ones(len(row), bool)
+    following[first] = False
+    every = np.full(len(row), _START, np.int64)
+    every[following] = np.fromiter(map(hashes.__getitem__, chain.from_iterable(words)), np.int64, int(sizes.sum()))
+    single, at = np.unique(every, return_inverse=True)
+    after = np.nonzero(following)[0]
+    pair, places = np.unique(at[after - 1] * len(single) + at[after], return_inverse=True)
+    heads, tails = np.divmod(pair, max(1, len(single)))
+    mixed = (single[heads].view(np.uint64) * _ODD + single[tails].view(np.uint64)) * _ODD
+    both = (mixed ^ (mixed >> np.uint64(32))) | np.uint64(1)
+    marked = chosen[row].astype(np.float64)
+    counts = [
+        np.concatenate((np.bincount(at, weight, len(single)), np.bincount(places, None if weight is None else weight[after], len(pair))))
+        for weight in (marked, None)
+    ]
+    return {
+        "sizes": sizes, "places": places.astype(np.int32), "heads": heads.astype(np.int32), "tails": tails.astype(np.int32),
+        "gram": np.concatenate((single, both.view(np.int64))), "chosen": counts[0].astype(np.int64), "n": counts[1].astype(np.int64),
+    }
+
+
+def text_blocks(texts: DataFrame) -> DataFrame:
+    """``texts`` (``doc_id``, ``text``, ``chosen``) in blocks: one row for
+    the texts of each block, and one for each of its grams."""
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 32
         for batch in batches:
-            words: Counter[str] = Counter()
-            for text in batch.column("text"):
-                words.update(text.as_py().lower().split())
-            columns = [pa.array(list(words), pa.string()), pa.array(list(words.values()), pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["word", "n"])
-
-    counts = texts.where("text is not null").select("text").mapInArrow(count, "word string, n long")
-    top = counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.col("n").desc(), "word").limit(size)
-    return [r["word"] for r in top.collect()]
-
-
-def word_ids(text: str | None, known: dict[str, int]) -> np.ndarray:
-    """Number of each word of a text; 0 for unknown words."""
-    words = (text or "").lower().split()
-    return np.fromiter(map(known.get, words, repeat(0)), np.int64, len(words))
-
-
-def bigram_counts(texts: DataFrame, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Counts of each pair of vocabulary words in the ``chosen`` texts and in
-    all. A text begins after an unknown word. The tables have a fixed size,
-    the square of the vocabulary's."""
-    width = len(words) + 1
-    known = {w: n for n, w in enumerate(words, 1)}
-
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = np.zeros((2, width * width), np.int64)
-        for frame in frames:
-            for text, chosen in zip(frame.text, frame.chosen, strict=True):
-                ids = word_ids(text, known)
-                pairs = np.concatenate(([0], ids[:-1]))[: len(ids)] * width + ids
-                np.add.at(seen[1], pairs, 1)
-                if chosen:
-                    np.add.at(seen[0], pairs, 1)
-        at = np.nonzero(seen[1])[0]
-        yield pd.DataFrame({"pair": at, "chosen": seen[0][at], "n": seen[1][at]})
-
-    counted = texts.mapInPandas(count, "pair long, chosen long, n long")
-    totals = counted.groupBy("pair").agg(F.sum("chosen").alias("chosen"), F.sum("n").alias("n")).toPandas()
-    tables = np.zeros((2, width * width))
-    tables[:, totals.pair.to_numpy(np.int64)] = totals[["chosen", "n"]].to_numpy(np.float64).T
-    return tables[0].reshape(width, width), tables[1].reshape(width, width)
-
-
-def losses(counts: np.ndarray) -> np.ndarray:
-    """Loss in nats of each word after each other word."""
-    single = (counts.sum(axis=0) + 1) / (counts.sum() + len(counts))
-    return -np.log((counts + PRIOR * single) / (counts.sum(axis=1, keepdims=True) + PRIOR)).astype(np.float32)
+            text, chosen = batch.column("text").to_pylist(), batch.column("chosen").to_numpy(zero_copy_only=False)
+            part = np.cumsum([len(t or "") for t in text]) // BLOCK_CHARS
+            for low, high in ((np.searchsorted(part, p), np.searchsorted(part, p, "right")) for p in np.unique(part)):
+                found = count_block(text[low:high], chosen[low:high])
+                row = {c: found[c].tobytes() for c in ("sizes", "places", "heads", "tails")}
+                row |= {"block": block, "ids": batch.column("doc_id")[low:high].to_pylist()}
+                yield pa.RecordBatch.from_pylist([row], _SCHEMA)
+                grams = len(found["n"])
+                counted = {c: found[c] for c in ("gram", "chosen", "n")} | {"block": np.full(grams, block), "place": np.arange(grams, dtype=np.int32)}
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(counted[f.name]) if f.name in counted else pa.nulls(grams, f.type) for f in _SCHEMA], schema=_SCHEMA
+                )
+                block += 1
+
+    return texts.mapInArrow(blocks, _BLOCK)
+
+
+def losses(pairs: np.ndarray, heads: np.ndarray, tails: np.ndarray, words: int, vocabulary: int) -> np.ndarray:
+    """Loss in nats of each bigram's second word after its first, from the
+    counts of the bigrams and of both words in a model of ``words`` words."""
+    single = (tails + 1) / (words + vocabulary)
+    return -np.log((pairs + PRIOR * single) / (heads + PRIOR))
 
 
 def score_documents(documents: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -86,26 +119,33 @@ def score_documents(documents: DataFrame, chosen: DataFrame) -> DataFrame:
     Texts without words, missing ones included, have no losses and no score.
     If nothing is chosen, the target model knows only that all words are
     alike."""
-    texts = documents.where("text is not null").select("doc_id", "text")
-    words = vocabulary(texts)
-    mark = chosen.where("doc_id is not null").select("doc_id").distinct().withColumn("mark", F.lit(True))
-    marked = texts.join(mark, "doc_id", "left").select("text", F.coalesce("mark", F.lit(False)).alias("chosen"))
-    target, background = map(losses, bigram_counts(marked, words))
-    known = {w: n for n, w in enumerate(words, 1)}
-
-    @F.pandas_udf("n_words long, target_loss double, background_loss double")
-    def scored(found: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text in found:
-            ids = word_ids(text, known)
-            before = np.concatenate(([0], ids[:-1]))[: len(ids)]
-            means = [float(t[before, ids].mean(dtype=np.float64)) if len(ids) else None for t in (target, background)]
-            rows.append((len(ids), *means))
-        return pd.DataFrame(rows, columns=["n_words", "target_loss", "background_loss"])
-
-    return documents.select("doc_id", scored("text").alias("s")).select(
-        "doc_id", "s.*", (F.col("s.target_loss") - F.col("s.background_loss")).alias("score")
-    )
+    mark = chosen.where("doc_id is not null").select(F.col("doc_id").cast("long")).distinct().withColumn("mark", F.lit(True))
+    texts = documents.select(F.col("doc_id").cast("long"), "text").join(mark, "doc_id", "left")
+    blocks = stored(text_blocks(texts.select("doc_id", "text", F.coalesce("mark", F.lit(False)).alias("chosen"))), "word-blocks")
+    listed = blocks.where("gram is not null")
+    counts = listed.groupBy("gram").agg(F.sum("chosen").alias("chosen"), F.sum("n").alias("n"))
+    # Taken from the words alone, far fewer than the bigrams.
+    singles = listed.where("gram % 2 = 0").groupBy("gram").agg(F.sum("chosen").alias("chosen"), F.sum("n").alias("n"))
+    totals = singles.agg(F.sum("chosen"), F.sum("n"), F.count(F.lit(1))).first()
+    in_target, in_all, vocabulary = (int(t or 0) for t in totals)
+
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        sizes, places, heads, tails = (
+            np.frombuffer(block.column(c)[0].as_py(), t) for c, t in (("sizes", np.int64), ("places", np.int32), ("heads", np.int32), ("tails", np.int32))
+        )
+        order = np.argsort(answers.column("place").to_numpy())
+        doc, means = np.repeat(np.arange(len(sizes)), sizes), []
+        for name, words in (("chosen", in_target), ("n", in_all)):
+            n = answers.column(name).to_numpy()[order]
+            loss = losses(n[len(n) - len(heads) :], n[heads], n[tails], words, vocabulary)
+            means.append(np.bincount(doc, loss[places], len(sizes)) / np.maximum(sizes, 1))
+        columns = [block.column("ids")[0].values, pa.array(sizes), *(pa.array(m, mask=sizes == 0) for m in means)]
+        return pa.table(dict(zip(("doc_id", "n_words", "target_loss", "background_loss"), columns, strict=True)))
+
+    answers = listed.select("block", "place", "gram").join(counts, "gram").drop("gram")
+    texts_of = blocks.where("gram is null").select(F.col("block").alias("own"), "ids", "sizes", "places", "heads", "tails")
+    scored = texts_of.groupBy("own").cogroup(answers.groupBy("block")).applyInArrow(score, _SCORES)
+    return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
