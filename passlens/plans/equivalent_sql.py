@@ -610,3 +610,44 @@ PASSER_PERCENTILES = (
     PARTITION BY season, success_rate IS NOT NULL ORDER BY success_rate) END AS success_rate_pct
 FROM summary"""
 )
+
+_REGULAR = "season_type = 'REG' AND week BETWEEN 1 AND 18 AND season BETWEEN 2016 AND 2025"
+
+SITUATIONAL_EFFICIENCY = (
+    "WITH "
+    + _DROPBACKS
+    + f""",
+context AS (SELECT DISTINCT game_id, play_id, down, yardline_100, wp FROM play_context),
+placed AS (
+  SELECT d.season, d.passer_player_name AS QB, d.posteam AS Team, d.epa, d.success, c.down, c.yardline_100,
+    CASE WHEN c.wp IS NULL THEN 'unknown' WHEN c.wp BETWEEN 0.1 AND 0.9 THEN 'competitive' ELSE 'garbage' END AS kind
+  FROM dropbacks d LEFT JOIN context c USING (game_id, play_id) WHERE d.posteam IS NOT NULL AND {_REGULAR}
+),
+marked AS (
+  SELECT *, kind AS situation FROM placed
+  UNION ALL SELECT *, 'early_down' FROM placed WHERE kind = 'competitive' AND down IN (1, 2)
+  UNION ALL SELECT *, 'late_down' FROM placed WHERE kind = 'competitive' AND down IN (3, 4)
+  UNION ALL SELECT *, 'red_zone' FROM placed WHERE kind = 'competitive' AND yardline_100 <= 20
+),
+whole AS (SELECT season, QB, Team, count(*) AS n FROM placed GROUP BY ALL)
+SELECT m.season, m.QB, m.Team, situation, count(*) AS dropbacks, count(*) / any_value(w.n) AS share,
+  avg(epa) AS epa_per_play, avg(success) AS success_rate
+FROM marked m JOIN whole w USING (season, QB, Team) GROUP BY m.season, m.QB, m.Team, situation"""
+)
+
+METRIC_STABILITY = (
+    "WITH "
+    + _DROPBACKS
+    + f""",
+seasons AS (
+  SELECT season, passer_player_id AS id, avg(epa) AS epa_per_play, avg(success) AS success_rate, avg(cpoe) AS cpoe,
+    avg(complete_pass) AS completion_pct
+  FROM dropbacks WHERE passer_player_id IS NOT NULL AND {_REGULAR} GROUP BY ALL HAVING sum(pass_attempt) >= 150
+),
+long AS (UNPIVOT seasons ON epa_per_play, success_rate, cpoe, completion_pct INTO NAME metric VALUE v),
+pairs AS (SELECT a.metric, a.v AS x, b.v AS y FROM long a JOIN long b ON a.id = b.id AND a.metric = b.metric AND b.season = a.season + 1)
+SELECT m.metric, count(x) AS pairs,
+  CASE WHEN count(DISTINCT x) > 1 AND count(DISTINCT y) > 1 THEN corr(y, x) END AS correlation
+FROM (VALUES ('epa_per_play'), ('success_rate'), ('cpoe'), ('completion_pct')) m(metric) LEFT JOIN pairs USING (metric)
+GROUP BY m.metric"""
+)

@@ -14,6 +14,7 @@ delivery), never from the raw feed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from passlens.operators import dropbacks as db
 from passlens.operators import adjustment, completion, efficiency, identity, league, profiles, quality, records, report, sketches, trends
@@ -408,3 +409,19 @@ def defense_pass_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def passer_depth_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every passer-season's thrown passes by depth band."""
     return profiles.passer_depth_profile(_dropbacks(spark, tables_dir))
+
+
+def situational_efficiency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passer efficiency by game situation, regular season of all ten seasons."""
+    context = spark.read.parquet(table_path(tables_dir, "play_context", spark))
+    return profiles.situational_efficiency(_regular_dropbacks(spark, tables_dir), context)
+
+
+def metric_stability_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Year-to-year correlation of the passer measures, regular season of all
+    ten seasons."""
+    return profiles.metric_stability(_regular_dropbacks(spark, tables_dir))
+
+
+def _regular_dropbacks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _dropbacks(spark, tables_dir).where(db.game_filter() & F.col("season").isin(list(ALL_SEASONS)))

@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-TABLES = ("plays", "schedules", "rosters", "teams")
+TABLES = ("plays", "play_context", "schedules", "rosters", "teams")
 
 
 def duckdb_result(tables_dir: str, sql: str) -> pd.DataFrame:

@@ -73,6 +73,8 @@ CASES = {
     "defense_pass_profile_job": sql.DEFENSE_PASS_PROFILE,
     "passer_depth_profile_job": sql.PASSER_DEPTH_PROFILE,
     "passer_percentiles_job": sql.PASSER_PERCENTILES,
+    "situational_efficiency_job": sql.SITUATIONAL_EFFICIENCY,
+    "metric_stability_job": sql.METRIC_STABILITY,
 }
 
 
@@ -104,6 +106,8 @@ ODD_CASES = [
     "shared_passer_names_job",
     "weekly_stats_job",
     "weekly_rolling_epa_job",
+    "situational_efficiency_job",
+    "metric_stability_job",
 ]
 
 
