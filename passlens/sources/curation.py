@@ -45,6 +45,7 @@ def current_plays_in_seasons(deliveries: DataFrame, seasons: Iterable[int] | Non
     to the scan and reduced to their latest version. A play's latest
     delivery could still lie in another season, so the other seasons are
     read with the play key and arrival time only (three narrow columns),
+    cut to the games that the chosen seasons name too (normally none),
     reduced to each play's latest arrival there, and every candidate with a
     later delivery elsewhere is dropped by an anti join. Both sides are
     hash-partitioned on the play key, so the anti join adds no shuffle of
@@ -57,8 +58,10 @@ def current_plays_in_seasons(deliveries: DataFrame, seasons: Iterable[int] | Non
         raise ValueError("at least one season must be selected")
     in_chosen = F.col("season").isin(chosen)
     candidates = current_plays(deliveries.where(in_chosen))
+    games = deliveries.where(in_chosen).select("game_id").distinct()
     elsewhere = (
         deliveries.where(~in_chosen | F.col("season").isNull())
+        .join(games, "game_id", "left_semi")
         .groupBy(*PLAY_KEY)
         .agg(F.max("ingested_at").alias("_latest_elsewhere"))
     )
