@@ -32,7 +32,7 @@ UNTAUGHT = 3.25  # cost of every block's tag when no page marks its article
 HELD = 0.99  # share of the elements outside articles whose words their tag's cost outweighs
 
 # Elements that hold no text of the page: code, media, controls and what browsers don't show.
-NO_TEXT = frozenset("title script style noscript template svg math iframe object canvas audio video button select textarea figcaption".split())
+NO_TEXT = frozenset("title script style noscript template svg iframe object canvas audio video button select textarea annotation annotation-xml".split())
 RAW = frozenset("script style title textarea noscript iframe template".split())  # read up to their end tag, whatever is inside
 BESIDE = frozenset(("aside", "nav"))  # by definition no part of the text they stand in
 # Elements that stand inside a line of text; every other tag ends a block.
@@ -40,6 +40,11 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub "
     "sup time tt u var wbr".split()
 )
+# Parts of a formula: they stand apart, but in a line of text.
+FORMULA = frozenset(
+    "math semantics mi mn mo ms mtext mspace mrow mfrac msqrt mroot mstyle merror mpadded mphantom menclose msub msup msubsup "
+    "munder mover munderover mmultiscripts mprescripts mtable mtr mtd".split()
+)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 NEXT_ENDS = frozenset("p li dt dd tr td th option".split())  # often left open; the next one ends them
 _TOKEN = re.compile(
@@ -172,7 +177,7 @@ class Page:
 
 def _cost(kinds: tuple[str, ...], costs: Mapping[str, float]) -> float:
     if not costs:
-        return LEAST if kinds[0] in INLINE else UNTAUGHT
+        return LEAST if kinds[0] in INLINE or kinds[0] in FORMULA else UNTAUGHT
     return max((costs[k] for k in kinds[1:] if k in costs), default=costs.get(kinds[0], LEAST))
 
 
