@@ -7,14 +7,15 @@ embeddings differ in few places: edit distance becomes Hamming distance. A
 hash of a few sampled steps is then likely to agree. It is taken for every
 window of a document that could be an item, with new bits and steps in each
 repetition, until edited copies of the items themselves are found at the
-target rate. Every agreement is verified by its exact edit distance.
+target rate. Every agreement is verified by its exact edit distance. Items
+of a few words allow no edit and are looked up as they are.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import chain, repeat
 
 import numpy as np
@@ -27,16 +28,19 @@ from passlens.llm.tables import read_table
 EDITS = 0.1  # word edits allowed, as a share of an item's words
 RECALL = 0.99  # share of copies with that many edits that the sampling must find
 SAMPLES = 3  # steps of the embedding in one hash
-LEAST_WORDS = 8  # shorter items are phrases that any text may hold
+LEAST_WORDS = 8  # shorter items are found by exact match only
 ITEMS_PER_PASS = 20_000  # items whose index is sent to the tasks at a time
 TOGETHER = 256  # texts searched in one go
 _MOST_REPETITIONS = 400
-_WORD = re.compile(r"[^\W_]+")
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese put no blanks between words; there each character counts as one.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
+_WORD = re.compile(rf"[^\W_{_UNSPACED}]+|(?!\W)[{_UNSPACED}]")
 _LEAKS = "array<struct<item_id:long,edits:int,first_word:int,last_word:int>>"
 
 
 def words_of(text: str | None) -> list[str]:
-    """Words in lower case, without punctuation."""
+    """Words in lower case, without punctuation; single characters in
+    scripts that put no blanks between words."""
     return _WORD.findall((text or "").lower())
 
 
@@ -102,18 +106,57 @@ class _SizeClass:
         self.repetitions: list[_Repetition] = []
 
 
+class _Phrases:
+    """Short items, looked up word by word: each beginning that items share
+    has a number, and the next word leads on to the number of a longer one."""
+
+    def __init__(self, items: dict[int, np.ndarray], base: int):
+        self.base = base
+        self.levels: list[np.ndarray] = []  # sorted (beginning, next word) pairs; the place of a pair is its number
+        self.whole: list[dict[int, list[int]]] = []  # items that end with a pair
+        left = dict.fromkeys(items, 0)
+        while left:
+            place = len(self.levels)
+            pairs = {n: begun * base + int(items[n][place]) for n, begun in left.items()}
+            self.levels.append(np.unique(np.fromiter(pairs.values(), np.int64, len(pairs))))
+            left = {n: int(np.searchsorted(self.levels[-1], pair)) for n, pair in pairs.items()}
+            self.whole.append(defaultdict(list))
+            for n in [n for n in left if len(items[n]) == place + 1]:
+                self.whole[-1][left.pop(n)].append(n)
+
+    def find(self, ids: np.ndarray, begin: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """(text, item, first word, word after the last) of each item's
+        first place in each text."""
+        at = np.nonzero(ids)[0]
+        begun = np.zeros(len(at), np.int64)
+        for place, (pairs, whole) in enumerate(zip(self.levels, self.whole, strict=True)):
+            pair = begun * self.base + ids[at + place]
+            begun = np.minimum(np.searchsorted(pairs, pair), len(pairs) - 1)
+            keep = pairs[begun] == pair
+            at, begun = at[keep], begun[keep]
+            ends = np.nonzero(np.isin(begun, list(whole)))[0]
+            text = np.searchsorted(begin, at[ends], "right") - 1
+            _, firsts = np.unique(text * len(pairs) + begun[ends], return_index=True)
+            for i in firsts:
+                first = int(at[ends[i]])
+                yield from ((int(text[i]), n, first, first + place + 1) for n in whole[int(begun[ends[i]])])
+
+
 class PassageIndex:
     """Searches texts for a bounded set of items (id, words)."""
 
     def __init__(self, items: list[tuple[int, list[str]]], seed: int = 7):
-        self.ids = [i for i, w in items if len(w) >= LEAST_WORDS]
-        texts = [w for _, w in items if len(w) >= LEAST_WORDS]
+        self.ids = [i for i, w in items if w]
+        texts = [w for _, w in items if w]
         self.vocabulary = {w: n for n, w in enumerate(sorted({w for t in texts for w in t}), 1)}
         self.items = [np.array([self.vocabulary[w] for w in t], np.int64) for t in texts]
         rng = np.random.default_rng(seed)
         by_size = defaultdict(list)
+        short = {n: item for n, item in enumerate(self.items) if len(item) < LEAST_WORDS}
+        self.phrases = _Phrases(short, len(self.vocabulary) + 1)
         for n, item in enumerate(self.items):
-            by_size[int(np.log(len(item)) / np.log(1.25))].append(n)
+            if n not in short:
+                by_size[int(np.log(len(item)) / np.log(1.25))].append(n)
         self.classes = [_SizeClass(own, np.array([len(self.items[n]) for n in own])) for _, own in sorted(by_size.items())]
         for c in self.classes:
             self._sample(c, rng)
@@ -170,6 +213,8 @@ class PassageIndex:
                 for i in range(len(keys)):
                     tried.update((int(item), int(near[left[i]])) for item in c.items[drawn.order[low[i] : high[i]]])
             self._verify(ids, begin, sorted(tried), best)
+        for text, n, first, last in self.phrases.find(ids, begin):
+            best[text, n] = (0, first, last)
         found: list[list[tuple[int, int, int, int]]] = [[] for _ in texts]
         for (text, n), (edits, first, last) in sorted(best.items()):
             found[text].append((self.ids[n], edits, first - starts[text], last - starts[text]))
@@ -197,7 +242,7 @@ class PassageIndex:
 def leaks(benchmark: DataFrame, text: Column) -> Column:
     """The items of ``benchmark`` (``item_id``, ``text``) found in a text, as
     an array. The items are indexed in blocks of bounded size, each of which
-    is sent to the tasks; missing and very short items are left out."""
+    is sent to the tasks; items without a word are in no text."""
     usable = benchmark.where("item_id is not null and text is not null").select("item_id", "text")
     blocks = usable.count() // ITEMS_PER_PASS + 1
     found = []
