@@ -152,8 +152,9 @@ def stars(links: Iterator[tuple[int, int]]) -> list[tuple[int, int]]:
     return [(_root(up, node), node) for node in up if up[node] != node]
 
 
-def join_tree(sets: list[np.ndarray], parts: np.ndarray, asks: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Links between documents of different ``parts``, one of which ``asks``.
+def join_tree(sets: list[np.ndarray], parts: np.ndarray, sides: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Links between documents of different ``parts`` that are on different
+    ``sides`` or both on side 0.
     Documents that earlier links connect are not compared any more, so alike
     documents don't give all pairs, yet the links connect all they should."""
     sizes = np.array([len(s) for s in sets], np.int64)
@@ -176,7 +177,7 @@ def join_tree(sets: list[np.ndarray], parts: np.ndarray, asks: np.ndarray) -> It
                 yield from walk(level - 1, int(x[i]), int(y[i]))
             return
         p, q = order[x], order[y]
-        for i in np.nonzero((parts[p] != parts[q]) & (asks[p] | asks[q]))[0]:
+        for i in np.nonzero((parts[p] != parts[q]) & ((sides[p] != sides[q]) | (sides[p] == 0)))[0]:
             one, two = _root(up, int(parts[p[i]])), _root(up, int(parts[q[i]]))
             if one != two and similar(sets[p[i]], sets[q[i]]):
                 up[two] = one
@@ -193,17 +194,18 @@ def tree_links(members: DataFrame, texts: DataFrame) -> DataFrame:
     def join(table: pa.Table) -> pa.Table:
         column = lambda name: table.column(name).to_numpy()
         nodes, sets = column("node"), [shingles(t.as_py()) for t in table.column("text")]
-        links = join_tree(sets, column("part"), column("asks"))
+        links = join_tree(sets, column("part"), column("side"))
         found = np.array(stars((int(nodes[a]), int(nodes[b])) for a, b in links), np.int64).reshape(-1, 2)
         return pa.table({"a": found[:, 0], "b": found[:, 1]})
 
     full = members.join(texts.withColumnRenamed("doc_id", "node"), "node")
-    return full.select("key", "split", "node", "part", "asks", "text").groupBy("key", "split").applyInArrow(join, "a long, b long")
+    return full.select("key", "split", "node", "part", "side", "text").groupBy("key", "split").applyInArrow(join, "a long, b long")
 
 
-def _splits(rows: str, shingles_in_all: str) -> Column:
-    """Trees for a group, so that each has a bounded size."""
-    return F.ceil(F.greatest(F.col(rows) / TREE_ROWS, F.col(shingles_in_all) / TREE_SHINGLES)).cast("int")
+def _splits(rows: str, shingles_in_all: str, blocks: int = 1) -> Column:
+    """Trees for a group, so that each has a bounded size, or the blocks of
+    which a tree holds so many."""
+    return F.ceil(blocks * F.greatest(F.col(rows) / TREE_ROWS, F.col(shingles_in_all) / TREE_SHINGLES)).cast("int")
 
 
 def _first_members(groups: DataFrame, members: DataFrame) -> DataFrame:
@@ -222,7 +224,9 @@ def _first_members(groups: DataFrame, members: DataFrame) -> DataFrame:
 def _open_members(members: DataFrame, first: DataFrame, parts: DataFrame) -> DataFrame:
     """Members of the groups that may still hide a link: those with several
     parts whose nodes were not all in one tree. Nodes outside a group's
-    largest part ask all others, in every split of the group."""
+    largest part must meet all others. In a group too large for one tree,
+    both kinds are dealt to blocks of half a tree, and each pair of blocks
+    that must meet has a tree of its own."""
     tree = first.where("not head").select("node", F.xxhash64("key", "split").alias("tree"))
     now = members.join(tree, "node", "left").join(parts, "node", "left")
     now = stored(now.withColumn("part", F.coalesce("part", "node")), "shingle-open")
@@ -230,14 +234,26 @@ def _open_members(members: DataFrame, first: DataFrame, parts: DataFrame) -> Dat
         F.count(F.lit(1)).alias("rows"), F.sum("n").alias("size"), F.min("tree").alias("low"), F.max("tree").alias("high")
     )
     groups = per_part.groupBy("key").agg(
-        F.max(F.struct("rows", "part"))["part"].alias("main"), F.sum("rows").alias("rows"), F.sum("size").alias("size"),
+        F.max(F.struct("rows", "part", "size")).alias("main"), F.sum("rows").alias("rows"), F.sum("size").alias("size"),
         F.count(F.lit(1)).alias("parts"), F.min("low").alias("low"), F.max("high").alias("high"),
     )
-    groups = groups.where("parts > 1 and low <> high").select("key", "main", _splits("rows", "size").alias("splits"))
+    groups = groups.where("parts > 1 and low <> high").select(
+        "key", F.col("main.part").alias("main"), (_splits("rows", "size") == 1).alias("small"),
+        F.col("main.rows").alias("main_rows"), F.col("main.size").alias("main_size"),
+        (F.col("rows") - F.col("main.rows")).alias("other_rows"), (F.col("size") - F.col("main.size")).alias("other_size"),
+    )
+    blocks = lambda kind: F.when(F.col("small"), 1).otherwise(_splits(f"{kind}_rows", f"{kind}_size", 2)).cast("long")
+    # Blocks of the largest part come first, from 0 on.
+    groups = groups.select("key", "main", blocks("main").alias("mains"), blocks("other").alias("others"))
+    dealt = lambda n: F.pmod(F.xxhash64("node"), F.col(n))
+    last = F.col("mains") + F.col("others") - 1
     placed = now.join(groups, "key").withColumn("asks", F.col("part") != F.col("main"))
-    own = F.array(F.pmod(F.xxhash64("node"), F.col("splits")).cast("int"))
-    where = F.when(F.col("asks"), F.sequence(F.lit(0), F.col("splits") - 1)).otherwise(own)
-    return placed.select("key", "node", "part", "asks", F.explode(where).alias("split"))
+    placed = placed.withColumn("block", F.when(F.col("asks"), F.col("mains") + dealt("others")).otherwise(dealt("mains")))
+    met = placed.select("*", F.explode(F.sequence(F.when(F.col("asks"), F.lit(0).cast("long")).otherwise(F.col("mains")), last)).alias("met"))
+    # A block's own nodes meet in its tree with block 0.
+    side = F.when(F.col("asks") & (F.col("met") == 0), 0).when(F.col("block") < F.col("met"), 1).otherwise(2)
+    split = F.least("block", "met") * (last + 1) + F.greatest("block", "met")
+    return met.where("block <> met").select("key", "node", "part", side.alias("side"), split.alias("split"))
 
 
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
@@ -266,7 +282,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     texts = stored(documents.select(F.col("doc_id").cast("long"), "text").join(candidates, "doc_id", "left_semi").distinct(), "shingle-texts")
 
     first = stored(_first_members(groups, members), "shingle-trees")
-    links = materialize(tree_links(first.withColumns({"part": F.col("node"), "asks": F.lit(True)}), texts))
+    links = materialize(tree_links(first.withColumns({"part": F.col("node"), "side": F.lit(0)}), texts))
     so_far = links.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("part"))
     more = tree_links(_open_members(members, first, so_far), texts)
     parts = connected_components(links.union(more))
