@@ -26,6 +26,8 @@ from passlens.llm.tables import read_table, stored
 
 LONGEST = 5  # words of a phrase
 CHUNK = 4 << 20  # bytes of text worked on at once; a longer text is worked on alone
+HELD = 300_000  # words that a task holds before it passes their counts on
+BLOCK = 256  # keys passed on in one row
 PART_MASS = 1 << 28  # occurrences that one hash partition should have at most
 FILTER_BITS = 1 << 28  # of the largest filter sent to the tasks, 32 MB
 NO_LANGUAGE = "und"
@@ -40,7 +42,7 @@ class _Codes(dict):
     """64-bit codes of words, made once per word; a piece's end has 0."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
+        if len(self) > HELD:
             self.clear()
         code = self[word] = 0 if word == BREAK else xxhash.xxh64_intdigest(word) or 1
         return code
@@ -106,11 +108,21 @@ def key_filter(keys: DataFrame) -> np.ndarray:
 
 
 def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    found: defaultdict[str, Counter] = defaultdict(Counter)
+
+    def rows() -> Iterator[pa.RecordBatch]:
+        codes = _Codes()
+        for lang, n in found.items():
+            n.pop(BREAK, None)
+            keys = sequence_keys(lang, np.fromiter(map(codes.__getitem__, n), np.uint64, len(n)), 1)
+            yield _phrase_rows(lang, [*n, None], [*n.values(), n.total()], [*keys.view(np.int64).tolist(), 0])
+        found.clear()
+
     for lang, words, _ in _chunks(batches):
-        n = Counter(words)
-        n.pop(BREAK, None)
-        keys = sequence_keys(lang, np.fromiter(map(_Codes().__getitem__, n), np.uint64, len(n)), 1)
-        yield _phrase_rows(lang, [*n, None], [*n.values(), n.total()], [*keys.view(np.int64).tolist(), 0])
+        found[lang].update(words)
+        if sum(map(len, found.values())) > HELD:
+            yield from rows()
+    yield from rows()
 
 
 def _phrase_rows(lang: str, phrases: list, n: list[int], keys: list[int]) -> pa.RecordBatch:
@@ -143,11 +155,13 @@ def _sequence_blocks(known: int, bits: np.ndarray, parts: int) -> Callable:
             found, n = np.unique(np.concatenate([np.empty(0, np.uint64), *keys]), return_counts=True)
             part = (found >> np.uint64(20)) % np.uint64(parts)
             order = np.argsort(part, kind="stable")
-            used, starts = np.unique(part[order], return_index=True)
+            part, found, n = part[order].astype(np.int64), found[order].view(np.int64), n[order]
+            # A row ends with its partition, and after BLOCK keys at the latest.
+            starts = np.union1d(np.unique(part, return_index=True)[1], np.arange(0, len(found), BLOCK))
             ends = pa.array([*starts.tolist(), len(found)], pa.int32())
-            lists = [pa.ListArray.from_arrays(ends, pa.array(values[order].astype(np.int64))) for values in (found.view(np.int64), n)]
-            mass = np.add.reduceat(n[order], starts) if len(found) else n
-            yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int64)), *lists, pa.array(mass.astype(np.int64))], ["part", "keys", "counts", "mass"])
+            lists = [pa.ListArray.from_arrays(ends, pa.array(values)) for values in (found, n.astype(np.int32))]
+            mass = np.add.reduceat(n, starts) if len(found) else n
+            yield pa.RecordBatch.from_arrays([pa.array(part[starts]), *lists, pa.array(mass)], ["part", "keys", "counts", "mass"])
 
     return blocks
 
@@ -207,7 +221,7 @@ def candidate_keys(texts: DataFrame, known: int, frequent: DataFrame, least: int
     """Keys of the sequences above ``known`` words that may occur ``least``
     times; all that do are among them."""
     blocks = stored(
-        texts.mapInArrow(_sequence_blocks(known, key_filter(frequent), parts), "part long, keys array<long>, counts array<long>, mass long"),
+        texts.mapInArrow(_sequence_blocks(known, key_filter(frequent), parts), "part long, keys array<long>, counts array<int>, mass long"),
         "phrase_blocks",
     )
     # One row per hash partition. One counter more than mass / least keeps every frequent key.
