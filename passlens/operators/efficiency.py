@@ -117,6 +117,13 @@ def efficiency_from_partials(partials: DataFrame, min_attempts: int) -> DataFram
     return _round_summary(qualify(grouped, min_attempts))
 
 
+def selection_efficiency(partials: DataFrame) -> DataFrame:
+    """The unrounded measures per ``selection``, season, name and team, from
+    partials that carry the name of a selection."""
+    grouped = _final_aggregates(partials.where(F.col("_rows") > 0), ["selection", *KEY], with_split=False)
+    return grouped.withColumnsRenamed({"passer_player_name": "QB", "posteam": "Team"})
+
+
 def _mean(s: str, n: str) -> Column:
     return F.try_divide(F.sum(s), F.sum(n).cast("double"))
 

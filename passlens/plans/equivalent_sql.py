@@ -651,3 +651,103 @@ SELECT m.metric, count(x) AS pairs,
 FROM (VALUES ('epa_per_play'), ('success_rate'), ('cpoe'), ('completion_pct')) m(metric) LEFT JOIN pairs USING (metric)
 GROUP BY m.metric"""
 )
+
+_PROFILE = ("epa_per_play", "success_rate", "cpoe", "completion_pct", "air_yards")
+
+SIMILAR_PASSER_SEASONS = (
+    _ALL_SEASONS
+    + f""", known AS (SELECT * FROM summary WHERE {" AND ".join(f"{m} IS NOT NULL" for m in _PROFILE)}),
+spread AS (SELECT {", ".join(f"CASE WHEN min({m}) < max({m}) THEN stddev_pop({m}) END AS {m}" for m in _PROFILE)} FROM known),
+pairs AS (
+  SELECT a.season, a.QB, a.Team, b.season AS similar_season, b.QB AS similar_QB, b.Team AS similar_Team,
+    round(sqrt({" + ".join(f"coalesce(pow((a.{m} - b.{m}) / s.{m}, 2), 0)" for m in _PROFILE)}), 6) AS distance
+  FROM known a JOIN known b ON a.QB <> b.QB CROSS JOIN spread s
+)
+SELECT season, QB, Team, CAST(row_number() OVER (
+    PARTITION BY season, QB, Team ORDER BY distance, similar_season, similar_QB, similar_Team) AS INTEGER) AS rank,
+  similar_season, similar_QB, similar_Team, distance
+FROM pairs QUALIFY rank <= 5"""
+)
+
+PASSER_WIN_PROBABILITY_ADDED = (
+    "WITH "
+    + _CURRENT
+    + """,
+context AS (SELECT DISTINCT game_id, play_id, wp FROM play_context WHERE wp IS NOT NULL),
+placed AS (
+  SELECT p.*, c.wp, lead(c.wp) OVER game AS next_wp, lead(p.posteam) OVER game AS next_team
+  FROM current_plays p JOIN context c USING (game_id, play_id) WHERE p.posteam IS NOT NULL
+  WINDOW game AS (PARTITION BY game_id ORDER BY play_seq)
+),
+results AS (
+  SELECT game_id, home_team AS team, home_score - away_score AS lead FROM schedules
+  UNION ALL SELECT game_id, away_team, away_score - home_score FROM schedules
+),
+valued AS (
+  SELECT p.*, CASE WHEN next_team IS NULL THEN (sign(r.lead) + 1) / 2.0
+    WHEN next_team = posteam THEN next_wp ELSE 1 - next_wp END - wp AS wpa
+  FROM placed p LEFT JOIN results r ON r.game_id = p.game_id AND r.team = p.posteam
+)
+SELECT season, season_type, passer_player_name AS QB, posteam AS Team, count(*) AS dropbacks,
+  sum(wpa) AS wpa_total, avg(wpa) AS wpa_per_play
+FROM valued
+WHERE (pass_attempt = 1 OR qb_scramble = 1) AND passer_player_name IS NOT NULL AND epa IS NOT NULL AND wpa IS NOT NULL
+GROUP BY ALL"""
+)
+
+RESOLVE_PASSER_IDS = (
+    "WITH "
+    + _CURRENT
+    + """,
+named AS (SELECT *, trim(passer_player_name) AS name FROM current_plays WHERE passer_player_name IS NOT NULL),
+in_game AS (
+  SELECT game_id, posteam, name, min(passer_player_id) AS id, count(DISTINCT passer_player_id) AS n
+  FROM named WHERE passer_player_id IS NOT NULL GROUP BY ALL
+),
+listed AS (
+  SELECT season, week, team, left(full_name, 1) || '.' || regexp_replace(substr(full_name, instr(full_name, ' ') + 1), ' Jr\\.$', '') AS name,
+    min(player_id) AS id, count(DISTINCT player_id) AS n
+  FROM rosters WHERE player_id IS NOT NULL GROUP BY ALL
+)
+SELECT p.game_id, p.play_id, p.passer_player_name AS QB,
+  CASE WHEN g.n = 1 THEN g.id WHEN g.n IS NULL AND l.n = 1 THEN l.id END AS player_id,
+  CASE WHEN g.n = 1 THEN 'game' WHEN g.n IS NULL AND l.n = 1 THEN 'roster' ELSE 'unresolved' END AS source
+FROM named p
+LEFT JOIN in_game g ON g.game_id = p.game_id AND g.posteam = p.posteam AND g.name = p.name
+LEFT JOIN listed l ON l.season = p.season AND l.week = p.week AND l.team = p.posteam AND l.name = p.name
+WHERE p.passer_player_id IS NULL"""
+)
+
+RESTATED_PASSER_GAMES = """
+WITH timed AS (
+  SELECT *, ingested_at <= min(ingested_at) OVER (PARTITION BY game_id) + INTERVAL 24 HOURS AS in_time FROM plays
+),
+final AS (SELECT * FROM timed QUALIFY row_number() OVER (PARTITION BY game_id, play_id ORDER BY ingested_at DESC) = 1),
+published AS (
+  SELECT * FROM timed WHERE in_time QUALIFY row_number() OVER (PARTITION BY game_id, play_id ORDER BY ingested_at DESC) = 1
+),
+late AS (SELECT game_id, play_id FROM final WHERE NOT in_time),
+both_versions AS (SELECT *, 'final' AS version FROM final UNION ALL SELECT *, 'published' FROM published)
+SELECT game_id, passer_player_name AS QB, posteam, count(DISTINCT l.play_id) AS revised_plays,
+  count(*) FILTER (WHERE version = 'published') AS published_dropbacks, count(*) FILTER (WHERE version = 'final') AS final_dropbacks,
+  sum(epa) FILTER (WHERE version = 'published') AS published_epa, sum(epa) FILTER (WHERE version = 'final') AS final_epa
+FROM both_versions v LEFT JOIN late l USING (game_id, play_id)
+WHERE (pass_attempt = 1 OR qb_scramble = 1) AND passer_player_name IS NOT NULL AND epa IS NOT NULL
+GROUP BY ALL HAVING count(l.play_id) > 0"""
+
+
+def _selection(name: str, ctes: str, metric: str, record: str, several: bool) -> str:
+    season = " || '  ' || season" if several else ""
+    return f"""SELECT * FROM ({ctes} SELECT '{name}' AS selection, row_number() OVER (ORDER BY {metric} DESC NULLS LAST, season, QB, Team) AS rank,
+  season, QB, Team, QB || '  ·  ' || Team || '  (' || {record} || ')'{season} AS label, '{metric}' AS metric, {metric} AS value,
+  (SELECT {_MEAN2.format(c=metric)} FROM summary) AS league_average, attempts, {record} AS record FROM summary)"""
+
+
+SAVED_SELECTIONS = " UNION ALL ".join(
+    [
+        _selection("recent", _summary_ctes("season BETWEEN 2023 AND 2025 AND season_type = 'REG' AND week BETWEEN 1 AND 18", 150), "epa_per_play", "reg_record", True),
+        _selection("playoffs", _POSTSEASON, "success_rate", "post_record", True),
+        _selection("late_2025", _summary_ctes("season = 2025 AND season_type = 'REG' AND week BETWEEN 10 AND 18", 50), "cpoe", "reg_record", False),
+        _selection("all_games", _ALL_GAMES, "completion_pct", "post_record", True),
+    ]
+)

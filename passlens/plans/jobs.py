@@ -13,15 +13,33 @@ delivery), never from the raw feed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from passlens.operators import dropbacks as db
-from passlens.operators import adjustment, completion, efficiency, identity, league, profiles, quality, records, report, sketches, trends
+from passlens.operators import (
+    adjustment,
+    certainty,
+    completion,
+    efficiency,
+    identity,
+    league,
+    profiles,
+    quality,
+    records,
+    report,
+    similarity,
+    sketches,
+    trends,
+    win_probability,
+)
 from passlens.operators.lookups import season_headshots, team_lookup
-from passlens.plans import refresh, workspace
+from passlens.plans import refresh, restatement, workspace
+from passlens.plans.selections import Selection, saved_selections
 from passlens.plans.summary import ALL_SEASONS, DEFAULT_SEASONS, passer_summary
 from passlens.schemas import SUMMARY
+from passlens.sources.checkpoints import materialize
 from passlens.sources.curation import current_plays, current_plays_in_seasons, merge_into_current
 from passlens.sources.export import export_csv, read_csv_export
 from passlens.sources.ingest import ingest_plays, read_season_table, write_season_partitions
@@ -39,6 +57,11 @@ def _summary(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
     return passer_summary(current, t.schedules(), t.rosters(), t.teams(), **params)
 
 
+def _context(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The situation of each play, charted apart from the feed."""
+    return spark.read.parquet(table_path(tables_dir, "play_context", spark))
+
+
 def _dropbacks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return db.dropbacks(_current(spark, tables_dir))
 
@@ -413,8 +436,7 @@ def passer_depth_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def situational_efficiency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passer efficiency by game situation, regular season of all ten seasons."""
-    context = spark.read.parquet(table_path(tables_dir, "play_context", spark))
-    return profiles.situational_efficiency(_regular_dropbacks(spark, tables_dir), context)
+    return profiles.situational_efficiency(_regular_dropbacks(spark, tables_dir), _context(spark, tables_dir))
 
 
 def metric_stability_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -423,5 +445,70 @@ def metric_stability_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.metric_stability(_regular_dropbacks(spark, tables_dir))
 
 
-def _regular_dropbacks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _dropbacks(spark, tables_dir).where(db.game_filter() & F.col("season").isin(list(ALL_SEASONS)))
+
+def model_cpoe_by_passer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completion over expected per passer and season from a model fitted
+    with the receivers' separation, next to the feed's own figure."""
+    return completion.model_cpoe_by_passer(_current(spark, tables_dir), _context(spark, tables_dir))
+
+
+# --- comparisons, certainty and stakes ----------------------------------------
+
+
+def similar_passer_seasons_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five most alike seasons of other passers for every row of the
+    all-seasons summary."""
+    return similarity.similar_passer_seasons(_all_seasons(spark, tables_dir))
+
+
+def epa_ranking_certainty_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How sure the EPA ranking of the 2025 regular season is."""
+    current = current_plays_in_seasons(Tables(spark, tables_dir).plays(), DEFAULT_SEASONS)
+    rows = db.filter_games(db.dropbacks(db.filter_seasons(current, DEFAULT_SEASONS)), db.REGULAR, db.DEFAULT_WEEKS)
+    return certainty.epa_ranking_certainty(rows)
+
+
+def passer_win_probability_added_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each passer's dropbacks moved the team's chance of winning."""
+    t = Tables(spark, tables_dir)
+    return win_probability.passer_win_probability_added(current_plays(t.plays()), _context(spark, tables_dir), t.schedules())
+
+
+SAVED_SELECTIONS = (
+    Selection("recent", (2023, 2024, 2025)),
+    Selection("playoffs", ALL_SEASONS, db.POSTSEASON, None, metric="success_rate", record_type="postseason"),
+    Selection("late_2025", (2025,), weeks=(10, 18), min_attempts=50, metric="cpoe"),
+    Selection("all_games", ALL_SEASONS, db.BOTH, (1, 22), 150, "completion_pct", "postseason"),
+)
+
+
+def saved_selections_job(
+    spark: SparkSession, tables_dir: str, selections: Sequence[Selection] = SAVED_SELECTIONS
+) -> DataFrame:
+    """Rank the passers of every saved selection in one run."""
+    t = Tables(spark, tables_dir)
+    seasons = {season for s in selections for season in s.seasons}
+    return saved_selections(current_plays_in_seasons(t.plays(), seasons), t.schedules(), selections)
+
+
+# --- restated figures and resolved ids ------------------------------------------
+
+
+def restated_passer_games_job(spark: SparkSession, tables_dir: str, run_id: str | None = None) -> DataFrame:
+    """Publish every game's passer figures, or continue the table of an
+    earlier run with the same ``run_id``, and list the figures that late
+    plays and corrections restated."""
+    out = workspace.job_dir(spark, "restated_passer_games", run_id)
+    return restatement.restated_games(restatement.publish_games(spark, Tables(spark, tables_dir).plays(), f"{out}/games"))
+
+
+def resolve_passer_ids_job(spark: SparkSession, tables_dir: str, run_id: str | None = None) -> DataFrame:
+    """Write all current plays with missing passer ids filled in, as a
+    season-partitioned table in the shared workspace, and list what was
+    found for each play that lacked one."""
+    out = workspace.job_dir(spark, "resolve_passer_ids", run_id)
+    t = Tables(spark, tables_dir)
+    current = current_plays(t.plays())
+    resolved = materialize(identity.resolved_ids(current, t.rosters()))
+    write_season_partitions(identity.with_resolved_ids(current, resolved), f"{out}/plays")
+    return resolved

@@ -110,12 +110,17 @@ def summary_from_cells(
     threshold = db.resolve_min_attempts(game_type, min_attempts)
     efficiency = efficiency_from_partials(cells.where(db.game_filter(game_type, weeks)), threshold)
     headshots = season_headshots(db.filter_seasons(rosters, chosen))
+    starters = game_starters(named_attempts(cells))
+    results = starter_results(starters, completed_games(db.filter_seasons(schedules, chosen)))
+    return enrich_summary(efficiency, headshots, team_lookup(teams), season_records(results))
+
+
+def named_attempts(cells: DataFrame) -> DataFrame:
+    """Each passer's attempts per team and game, from the cells."""
     attempts = cells.groupBy(*GAME_KEY, F.col("passer_player_name").alias("QB")).agg(
         F.sum("_named_attempts").alias("attempts")
     )
-    starters = game_starters(attempts.where(F.col("attempts") > 0))
-    results = starter_results(starters, completed_games(db.filter_seasons(schedules, chosen)))
-    return enrich_summary(efficiency, headshots, team_lookup(teams), season_records(results))
+    return attempts.where(F.col("attempts") > 0)
 
 
 def passer_game_cells(current: DataFrame) -> DataFrame:

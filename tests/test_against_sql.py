@@ -75,6 +75,11 @@ CASES = {
     "passer_percentiles_job": sql.PASSER_PERCENTILES,
     "situational_efficiency_job": sql.SITUATIONAL_EFFICIENCY,
     "metric_stability_job": sql.METRIC_STABILITY,
+    "similar_passer_seasons_job": sql.SIMILAR_PASSER_SEASONS,
+    "passer_win_probability_added_job": sql.PASSER_WIN_PROBABILITY_ADDED,
+    "resolve_passer_ids_job": sql.RESOLVE_PASSER_IDS,
+    "restated_passer_games_job": sql.RESTATED_PASSER_GAMES,
+    "saved_selections_job": sql.SAVED_SELECTIONS,
 }
 
 
@@ -108,6 +113,11 @@ ODD_CASES = [
     "weekly_rolling_epa_job",
     "situational_efficiency_job",
     "metric_stability_job",
+    "similar_passer_seasons_job",
+    "passer_win_probability_added_job",
+    "resolve_passer_ids_job",
+    "restated_passer_games_job",
+    "saved_selections_job",
 ]
 
 
