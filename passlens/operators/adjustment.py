@@ -9,24 +9,25 @@ in the intercept and the defense effects. That system is solved by
 conjugate gradients with a diagonal preconditioner.
 
 All sums over plays are first reduced to one cell per (passer, defense):
-the number of dropbacks and the sum of their EPA. Each product of the
-reduced matrix with a vector is two aggregations over the cells (defenses
-to passers, passers back to defenses); only vectors with one entry per
-defense, a dimension table's size, come back to the driver. No pair of
-defenses per passer is ever formed.
+the number of dropbacks and the sum of their EPA. Each step of the solver
+multiplies the reduced matrix with a vector by two aggregations over the
+cells (defenses to passers, passers back to defenses). The vectors are
+columns of a table with one row per defense; only their sums and the
+intercept reach the driver. No pair of defenses per passer is ever formed.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from passlens.sources.checkpoints import materialize
 
 RIDGE_PENALTY = 25.0
+TOLERANCE = 1e-10  # of the remaining error, relative to the right side
+MOST_STEPS = 500
+BROADCAST_DEFENSES = 100_000  # rows of two numbers each; larger tables are joined by a shuffle
 
 RESULT_SCHEMA = T.StructType(
     [
@@ -48,99 +49,73 @@ def effect_cells(dropbacks: DataFrame) -> DataFrame:
     )
 
 
-def _lookup(values: dict[str, float], key: Column) -> Column:
-    """A column holding ``values[key]``; the map has one entry per defense."""
-    if not values:
-        return F.lit(0.0)
-    pairs = []
-    for k, v in values.items():
-        pairs += [F.lit(k), F.lit(float(v))]
-    return F.element_at(F.create_map(*pairs), key)
-
-
 def _by_passer() -> Window:
     return Window.partitionBy("QB")
 
 
-class _ReducedSystem:
-    """The system in (m, d) left after eliminating the passer effects:
-    ``K w = r`` with ``K = D0 - sum_p b_p b_p' / (n_p + lam)``, where
-    ``b_p = (n_p, n_p1, ..., n_pT)`` are passer p's dropbacks overall and
-    against each defense.
-
-    ``cells`` carry each passer's totals ``n_p`` and ``s_p`` and are
-    hash-partitioned by passer, so every per-passer sum below is a window
-    inside a partition and each product with K needs one small shuffle (to
-    the defenses)."""
-
-    def __init__(self, cells: DataFrame, lam: float):
-        self.cells = cells
-        self.lam = lam
-        shrink = F.col("n_p") + F.lit(lam)
-        rows = cells.groupBy("defteam").agg(
-            F.sum("n").alias("n_t"),
-            F.sum("s").alias("s_t"),
-            # Corrections from the eliminated passers, per defense and, summed
-            # over defenses, for the intercept (n_p is the sum of its cells).
-            F.sum(F.col("n") * F.col("n") / shrink).alias("q_t"),
-            F.sum(F.col("n") * F.col("s_p") / shrink).alias("g_t"),
-            F.sum(F.col("n") * F.col("n_p") / shrink).alias("q0_t"),
-        ).collect()
-        defense = {r["defteam"]: r for r in rows}
-        self.teams = sorted(defense)
-        self.n_t = [float(defense[t]["n_t"]) for t in self.teams]
-        self.total = sum(self.n_t)
-        g0 = sum(float(defense[t]["g_t"]) for t in self.teams)
-        q0 = sum(float(defense[t]["q0_t"]) for t in self.teams)
-        s_total = sum(float(defense[t]["s_t"]) for t in self.teams)
-        self.rhs = [s_total - g0] + [float(defense[t]["s_t"]) - float(defense[t]["g_t"]) for t in self.teams]
-        self.diag = [self.total - q0] + [
-            float(defense[t]["n_t"]) + lam - float(defense[t]["q_t"]) for t in self.teams
-        ]
-
-    def apply(self, v: list[float]) -> list[float]:
-        """``K v``, computed over the cells."""
-        v0, vt = v[0], dict(zip(self.teams, v[1:]))
-        faced = F.sum(F.col("n") * _lookup(vt, F.col("defteam"))).over(_by_passer())
-        u = (F.col("n_p") * F.lit(v0) + faced) / (F.col("n_p") + F.lit(self.lam))
-        back = {
-            r["defteam"]: float(r["bu"])
-            for r in self.cells.withColumn("u", u)
-            .groupBy("defteam")
-            .agg(F.sum(F.col("n") * F.col("u")).alias("bu"))
-            .collect()
-        }
-        # sum_p n_p u_p: n_p is the sum of the passer's cells, so this is the
-        # total over all defenses.
-        b0 = sum(back.values())
-        out = [self.total * v0 + sum(n * x for n, x in zip(self.n_t, v[1:])) - b0]
-        for t, n, x in zip(self.teams, self.n_t, v[1:]):
-            out.append(n * v0 + (n + self.lam) * x - back.get(t, 0.0))
-        return out
-
-
-def _solve(system: _ReducedSystem, tol: float = 1e-13) -> list[float]:
-    """Preconditioned conjugate gradients; the dimension is 1 + defenses,
-    so exact arithmetic would converge within that many steps."""
-    dim = len(system.rhs)
-    x = [0.0] * dim
-    r = list(system.rhs)
-    z = [ri / di for ri, di in zip(r, system.diag)]
-    p = list(z)
-    rz = sum(a * b for a, b in zip(r, z))
-    norm_b = math.sqrt(sum(b * b for b in system.rhs)) or 1.0
-    for _ in range(4 * dim + 20):
-        if math.sqrt(sum(a * a for a in r)) <= tol * norm_b:
-            return x
-        kp = system.apply(p)
-        alpha = rz / sum(a * b for a, b in zip(p, kp))
-        x = [xi + alpha * pi for xi, pi in zip(x, p)]
-        r = [ri - alpha * ki for ri, ki in zip(r, kp)]
-        z = [ri / di for ri, di in zip(r, system.diag)]
-        rz_new = sum(a * b for a, b in zip(r, z))
-        p = [zi + (rz_new / rz) * pi for zi, pi in zip(z, p)]
-        rz = rz_new
-    raise RuntimeError(f"the ridge fit did not converge in {4 * dim + 20} steps")
+def _faced(cells: DataFrame, defenses: DataFrame, vector: str, small: bool) -> DataFrame:
+    """The cells with ``faced``: each passer's sum of ``vector`` over the
+    defenses faced, weighted by dropbacks."""
+    values = defenses.select("defteam", F.col(vector).alias("_value"))
+    met = cells.join(F.broadcast(values) if small else values, "defteam")
+    return met.withColumn("faced", F.sum(F.col("n") * F.col("_value")).over(_by_passer()))
+
+
+def _start(cells: DataFrame, lam: float) -> tuple[DataFrame, dict[str, float]]:
+    """The reduced system ``K w = r`` in the intercept and the defenses, with
+    ``K = D0 - sum_p b_p b_p' / (n_p + lam)``, where ``b_p`` are passer p's
+    dropbacks overall and against each defense: one row per defense with its
+    dropbacks, diagonal element and right side, and the intercept's own."""
+    shrink = F.col("n_p") + F.lit(lam)
+    defenses = materialize(cells.groupBy("defteam").agg(
+        F.sum("n").cast("double").alias("n_t"),
+        (F.sum("n") + lam - F.sum(F.col("n") * F.col("n") / shrink)).alias("diag"),
+        (F.sum("s") - F.sum(F.col("n") * F.col("s_p") / shrink)).alias("r"),
+        F.sum(F.col("n") * F.col("n_p") / shrink).alias("_q0"),
+    ).withColumns({"x": F.lit(0.0), "p": F.col("r") / F.col("diag")}))
+    sums = defenses.agg(
+        F.count(F.lit(1)).alias("defenses"), F.sum("n_t").alias("total"), (F.sum("n_t") - F.sum("_q0")).alias("diag"),
+        F.sum("r").alias("r"), F.sum(F.col("r") * F.col("p")).alias("rz"), F.sum(F.col("r") * F.col("r")).alias("rr"),
+    ).first().asDict()
+    return defenses.drop("_q0"), sums
+
+
+def _solve(cells: DataFrame, lam: float, tol: float = TOLERANCE, most: int = MOST_STEPS) -> tuple[float, DataFrame, bool]:
+    """The intercept and the table of defense effects ``x``, by conjugate
+    gradients with a diagonal preconditioner; and whether that table is small
+    enough to broadcast."""
+    defenses, start = _start(cells, lam)
+    small = start["defenses"] <= BROADCAST_DEFENSES
+    total, diag = start["total"], start["diag"]
+    # The intercept's right side is the sum of the defenses', as every dropback has one.
+    x0, r0 = 0.0, start["r"]
+    p0 = r0 / diag
+    rz, limit = start["rz"] + r0 * p0, tol * tol * (start["rr"] + r0 * r0)
+    left = start["rr"] + r0 * r0
+    for _ in range(most):
+        if left <= limit:
+            return x0, defenses, small
+        share = (F.col("n_p") * F.lit(p0) + F.col("faced")) / (F.col("n_p") + F.lit(lam))
+        back = _faced(cells, defenses, "p", small).groupBy("defteam").agg(F.sum(F.col("n") * share).alias("_back"))
+        kp = F.col("n_t") * F.lit(p0) + (F.col("n_t") + F.lit(lam)) * F.col("p") - F.col("_back")
+        step = materialize(back.join(F.broadcast(defenses) if small else defenses, "defteam").withColumn("kp", kp))
+        # One pass gives all sums that the step and its outcome need.
+        scaled = F.col("kp") / F.col("diag")
+        sums = step.agg(*[F.sum(c).alias(name) for name, c in {
+            "np": F.col("n_t") * F.col("p"), "back": F.col("_back"), "pk": F.col("p") * F.col("kp"),
+            "rr": F.col("r") * F.col("r"), "rk": F.col("r") * F.col("kp"), "kk": F.col("kp") * F.col("kp"),
+            "rz": F.col("r") * F.col("r") / F.col("diag"), "rkz": F.col("r") * scaled, "kkz": F.col("kp") * scaled,
+        }.items()]).first()
+        kp0 = total * p0 + sums["np"] - sums["back"]
+        alpha = rz / (p0 * kp0 + sums["pk"])
+        x0, r0 = x0 + alpha * p0, r0 - alpha * kp0
+        moved = step.withColumns({"x": F.col("x") + alpha * F.col("p"), "r": F.col("r") - alpha * F.col("kp")})
+        left = sums["rr"] - 2 * alpha * sums["rk"] + alpha * alpha * sums["kk"] + r0 * r0
+        new = sums["rz"] - 2 * alpha * sums["rkz"] + alpha * alpha * sums["kkz"] + r0 * r0 / diag
+        p0 = r0 / diag + new / rz * p0
+        defenses = moved.select("defteam", "n_t", "diag", "x", "r", (F.col("r") / F.col("diag") + new / rz * F.col("p")).alias("p"))
+        rz = new
+    raise RuntimeError(f"the ridge fit did not converge in {most} steps")
 
 
 def opponent_adjusted_epa(dropbacks: DataFrame, lam: float = RIDGE_PENALTY) -> DataFrame:
@@ -162,13 +137,9 @@ def opponent_adjusted_epa(dropbacks: DataFrame, lam: float = RIDGE_PENALTY) -> D
     spark = cells.sparkSession
     if cells.isEmpty():
         return spark.createDataFrame([], RESULT_SCHEMA)
-    system = _ReducedSystem(cells, float(lam))
-    w = _solve(system)
-    m, d = w[0], dict(zip(system.teams, w[1:]))
-    per_passer = cells.groupBy("QB", "n_p", "s_p").agg(
-        F.sum(F.col("n") * _lookup(d, F.col("defteam"))).alias("_faced")
-    )
-    effect = (F.col("s_p") - F.col("n_p") * F.lit(m) - F.col("_faced")) / (F.col("n_p") + F.lit(float(lam)))
+    m, defenses, small = _solve(cells, float(lam))
+    per_passer = _faced(cells, defenses, "x", small).groupBy("QB", "n_p", "s_p").agg(F.max("faced").alias("faced"))
+    effect = (F.col("s_p") - F.col("n_p") * F.lit(m) - F.col("faced")) / (F.col("n_p") + F.lit(float(lam)))
     return per_passer.select(
         "QB",
         F.col("n_p").cast("long").alias("dropbacks"),

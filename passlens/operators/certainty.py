@@ -34,11 +34,12 @@ def passer_games(dropbacks: DataFrame, min_attempts: int) -> DataFrame:
     # The last digits of a sum depend on the order of its parts; without them draws repeat exactly.
     game = F.struct("game_id", F.round("epa", 9).alias("epa"), "plays")
     rows = games.groupBy("QB", "Team").agg(
-        F.count(F.lit(1)).alias("games"), F.sum("plays").alias("dropbacks"), F.sum("epa").alias("epa"),
+        F.count(F.lit(1)).alias("games"), F.sum("plays").alias("dropbacks"),
         F.coalesce(F.sum("attempts"), F.lit(0)).alias("attempts"), F.sort_array(F.collect_list(game)).alias("each"),
     )
+    total = F.aggregate("each.epa", F.lit(0.0), lambda total, epa: total + epa)
     return qualify(rows, min_attempts).select(
-        "QB", "Team", "games", "dropbacks", (F.col("epa") / F.col("dropbacks")).alias("epa_per_play"),
+        "QB", "Team", "games", "dropbacks", (total / F.col("dropbacks")).alias("epa_per_play"),
         F.col("each.epa").alias("game_epa"), F.col("each.plays").alias("game_plays"),
     )
 

@@ -124,14 +124,21 @@ WEEK_RANGE = (1, 22)
 SEASON_TYPES = ("REG", "POST")
 
 
-def violation_reason() -> Column:
+LOST_VALUES = "lost_values"
+
+
+def violation_reason(lost: Column | None = None) -> Column:
     """The first failing domain check of a row, in order: season, week,
-    season type, then any 0/1 flag; NULL for a valid row."""
-    flag_bad = F.lit(False)
+    season type, then any 0/1 flag; NULL for a valid row.
+
+    ``lost`` maps column names to received values that the declared types
+    cannot hold, such as a flag of 0.5; they fail their column's check."""
+    gone = lambda *names: F.lit(False) if lost is None else F.arrays_overlap(F.map_keys(lost), F.array(*map(F.lit, names)))
+    flag_bad = gone(*schemas.FLAG_COLUMNS)
     for c in schemas.FLAG_COLUMNS:
         flag_bad = flag_bad | F.coalesce(~F.col(c).isin(0, 1), F.lit(False))
-    season_bad = F.coalesce(~F.col("season").between(*SEASON_RANGE), F.lit(False))
-    week_bad = F.coalesce(~F.col("week").between(*WEEK_RANGE), F.lit(False))
+    season_bad = gone("season") | F.coalesce(~F.col("season").between(*SEASON_RANGE), F.lit(False))
+    week_bad = gone("week") | F.coalesce(~F.col("week").between(*WEEK_RANGE), F.lit(False))
     type_bad = F.coalesce(~F.col("season_type").isin(*SEASON_TYPES), F.lit(True))
     return (
         F.when(season_bad, "season")
@@ -142,8 +149,11 @@ def violation_reason() -> Column:
 
 
 def split_bad_plays(plays: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Valid rows unchanged, and invalid rows whole, with the ``reason``."""
-    checked = plays.withColumn("_reason", violation_reason())
-    good = checked.where(F.col("_reason").isNull()).drop("_reason")
+    """Valid rows unchanged, and invalid rows whole, with the ``reason``.
+    Plays read with their ``lost_values`` are also checked for those, and
+    invalid rows keep them."""
+    lost = F.col(LOST_VALUES) if LOST_VALUES in plays.columns else None
+    checked = plays.withColumn("_reason", violation_reason(lost))
+    good = checked.where(F.col("_reason").isNull()).drop("_reason", LOST_VALUES)
     bad = checked.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
     return good, bad

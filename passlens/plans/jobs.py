@@ -38,12 +38,12 @@ from passlens.operators.lookups import season_headshots, team_lookup
 from passlens.plans import refresh, restatement, workspace
 from passlens.plans.selections import Selection, saved_selections
 from passlens.plans.summary import ALL_SEASONS, DEFAULT_SEASONS, passer_summary
-from passlens.schemas import SUMMARY
+from passlens.schemas import PLAYS, SUMMARY
 from passlens.sources.checkpoints import materialize
 from passlens.sources.curation import current_plays, current_plays_in_seasons, merge_into_current
 from passlens.sources.export import export_csv, read_csv_export
 from passlens.sources.ingest import ingest_plays, read_season_table, write_season_partitions
-from passlens.sources.tables import Tables, table_path
+from passlens.sources.tables import Tables, read_merged, table_path
 from passlens.streaming import live, upsert
 
 
@@ -328,7 +328,8 @@ def quarantine_bad_plays_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the rows that fail a domain check to a quarantine table (and
     the valid rows to a checked table) and return the quarantined rows."""
     out = workspace.job_dir(spark, "quarantine_bad_plays")
-    good, bad = quality.split_bad_plays(Tables(spark, tables_dir).plays())
+    feed = read_merged(spark, table_path(tables_dir, "plays", spark), PLAYS, lost=quality.LOST_VALUES)
+    good, bad = quality.split_bad_plays(feed)
     bad.write.mode("overwrite").parquet(f"{out}/quarantine")
     write_season_partitions(good, f"{out}/checked_plays")
     stored = spark.read.schema(bad.schema).parquet(f"{out}/quarantine")

@@ -92,10 +92,14 @@ def merge_into_current(
     The merged weeks are first written to ``staging_path`` and then swapped
     into the table with a dynamic partition overwrite. With
     ``reuse_staging`` a completed staging copy from an earlier, interrupted
-    attempt is used as it is, so a retry after a failure part-way through
-    the swap cannot lose stored rows.
+    attempt is used as it is. Without it such a swap is finished first and
+    the updates are then merged. Either way a retry after a failure part-way
+    through the swap cannot lose stored rows.
     """
     parts = list(CURATED_PARTITIONS)
+    swapped = f"{staging_path}/_SWAPPED"
+    if not reuse_staging and storage.is_complete(spark, staging_path) and not storage.exists(spark, swapped):
+        write_season_partitions(read_season_table(spark, staging_path), table_path, CURATED_PARTITIONS)
     scope: list[tuple] = []
     if storage.exists(spark, table_path):
         # A correction may give a play another week, so the partitions that
@@ -117,4 +121,5 @@ def merge_into_current(
         write_season_partitions(merged, staging_path, CURATED_PARTITIONS, replace_all=True)
     staged = read_season_table(spark, staging_path)
     write_season_partitions(staged, table_path, CURATED_PARTITIONS, scope=scope)
+    storage.mark(spark, swapped)
     return spark.createDataFrame(scope, staged.select(*parts).schema)

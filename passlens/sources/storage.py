@@ -34,3 +34,9 @@ def remove_own(spark: SparkSession, path: str) -> None:
 def is_file(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs_and_path(spark, path)
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
+
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Make an empty file at ``path``."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.create(hpath, True).close()

@@ -10,7 +10,7 @@ through unchanged, so Spark prunes partitions and row groups at the scan.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from py4j.protocol import Py4JJavaError
@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from passlens import schemas
 from passlens.sources import storage
 
+_WHOLE = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
 
@@ -43,29 +44,59 @@ def _conform_column(df: DataFrame, field: T.StructField) -> Column:
             return F.when(c.isNull(), F.lit(None).cast("boolean")).otherwise(c == 1).alias(name)
         # Text such as 'True' is not a boolean value.
         return F.lit(None).cast("boolean").alias(name)
-    return c.try_cast(target).alias(name)
-
-
-def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
+    cast = c.try_cast(target)
+    if isinstance(source, _NUMERIC) and isinstance(target, _WHOLE):
+        # A flag of 0.5 is not 0: what a whole number cannot hold is missing.
+        cast = F.when(cast == c, cast)
+    return cast.alias(name)
+
+
+def _lost_values(df: DataFrame, schema: T.StructType) -> Column:
+    """The received values, as text by column name, that ``schema`` has no
+    value for."""
+    received = {f.name: f.dataType for f in df.schema.fields}
+    lost = []
+    for field in schema.fields:
+        if received.get(field.name, field.dataType) != field.dataType:
+            raw = F.col(f"`{field.name}`")
+            given = raw.isNotNull() & (F.lit(True) if not isinstance(received[field.name], (T.FloatType, T.DoubleType)) else ~F.isnan(raw))
+            lost.append(F.when(given & _conform_column(df, field).isNull(), F.struct(F.lit(field.name), raw.cast("string"))))
+    if not lost:
+        return F.create_map().cast("map<string,string>")
+    return F.map_from_entries(F.array_compact(F.array(*lost)))
+
+
+def conform_schema(df: DataFrame, schema: T.StructType, lost: str | None = None) -> DataFrame:
     """Project ``df`` onto ``schema``: absent columns become NULL, extra
     columns are dropped, types are cast where they differ and NaN becomes
-    NULL. Columns that already match pass through untouched."""
-    return df.select(*[_conform_column(df, f) for f in schema.fields])
+    NULL, as does a value that the declared type cannot hold. Columns that
+    already match pass through untouched. ``lost`` names a further column
+    for a map of the values that could not be held."""
+    extra = [_lost_values(df, schema).alias(lost)] if lost else []
+    return df.select(*[_conform_column(df, f) for f in schema.fields], *extra)
 
 
-def read_merged(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a file, or a folder whose files may differ, with ``schema``. A
+def read_merged(
+    spark: SparkSession, paths: str | Sequence[str], schema: T.StructType, lost: str | None = None, base: str | None = None
+) -> DataFrame:
+    """Read files, or a folder whose files may differ, with ``schema``. A
     column that only some files have is NULL on the others' rows, whichever
-    file comes first. Files whose types cannot be merged are conformed one
-    by one."""
+    file comes first. Where types cannot be merged, files of the same schema
+    are conformed together. ``base`` is the folder that a partitioned table's
+    files lie in, when ``paths`` names the files."""
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    reader = lambda: spark.read.option("basePath", base) if base else spark.read
     try:
-        return conform_schema(spark.read.option("mergeSchema", "true").parquet(path), schema)
+        return conform_schema(reader().option("mergeSchema", "true").parquet(*paths), schema, lost)
     except (PySparkException, Py4JJavaError) as exc:
         if "CANNOT_MERGE_SCHEMAS" not in str(exc):
             raise
-    files = spark.read.parquet(path).inputFiles()
-    parts = [conform_schema(spark.read.option("basePath", path).parquet(f), schema) for f in files]
-    return reduce(DataFrame.unionByName, parts)
+    files = reader().parquet(*paths).inputFiles()
+    base = base or (paths[0] if len(paths) == 1 and files != paths else None)
+    alike: dict[str, list[str]] = {}
+    for file in files:
+        alike.setdefault(reader().parquet(file).schema.json(), []).append(file)
+    return reduce(DataFrame.unionByName, [conform_schema(reader().parquet(*group), schema, lost) for group in alike.values()])
 
 
 def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

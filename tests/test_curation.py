@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from passlens import schemas
-from passlens.sources import storage
+from passlens.sources import curation, storage
 from passlens.sources.curation import current_plays, current_plays_in_seasons, merge_into_current
 from passlens.sources.ingest import ingest_plays, read_season_table
 from passlens.sources.tables import read_plays
@@ -99,6 +100,30 @@ def test_retry_reuses_a_completed_staging_copy(spark, scratch):
     assert _rows(read_season_table(spark, table)) == once
 
 
+def test_a_merge_stopped_during_the_swap_loses_no_play(spark, scratch, monkeypatch):
+    table, staging = f"{scratch}/current", f"{scratch}/staging"
+    merge = lambda *rows: merge_into_current(spark, spark.createDataFrame(rows, schemas.PLAYS), table, staging)
+    merge(_delivery(spark, "g1", 1, 0, 0.5), _delivery(spark, "g1", 2, 0, 0.25))
+    write = curation.write_season_partitions
+
+    def stopped(rows, path, *args, **options):
+        if path != table:
+            return write(rows, path, *args, **options)
+        # As if the old files were gone and the new ones not yet in place.
+        write(rows.limit(0), path, curation.CURATED_PARTITIONS, scope=[tuple(r) for r in rows.select("season", "week").distinct().collect()])
+        raise RuntimeError("stopped")
+
+    late = _delivery(spark, "g1", 3, 60, 0.75)
+    with monkeypatch.context() as m, pytest.raises(RuntimeError, match="stopped"):
+        m.setattr(curation, "write_season_partitions", stopped)
+        merge(late)
+    assert read_season_table(spark, table).isEmpty()
+    merge(late)
+    assert sorted(r.play_id for r in read_season_table(spark, table).collect()) == [1, 2, 3]
+    merge(_delivery(spark, "g1", 1, 90, 0.1))
+    assert {r.play_id: r.epa for r in read_season_table(spark, table).collect()} == {1: 0.1, 2: 0.25, 3: 0.75}
+
+
 def test_ingest_replaces_only_reloaded_seasons(spark, sf0001, scratch):
     source = os.path.join(sf0001, "plays.parquet")
     table = f"{scratch}/plays"

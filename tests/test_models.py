@@ -6,8 +6,10 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pandas as pd
 
 from passlens import schemas
+from passlens.operators import adjustment
 from passlens.operators.adjustment import opponent_adjusted_epa
 from passlens.operators.completion import expected_completion
 
@@ -53,6 +55,18 @@ def test_adjusted_epa_equals_the_direct_minimiser(spark):
     assert all(abs(got[q]["raw_epa_per_play"] - raw[q]) < 1e-12 for q in raw.index)
 
 
+def test_adjusted_epa_with_thousands_of_defenses(spark, monkeypatch):
+    monkeypatch.setattr(adjustment, "BROADCAST_DEFENSES", 10)
+    rng = np.random.default_rng(4)
+    n, passers, defenses = 60_000, 500, 2000
+    q, d = rng.integers(0, passers, n), rng.integers(0, defenses, n)
+    pdf = pd.DataFrame({"passer_player_name": q, "defteam": d, "posteam": "AAA", "epa": rng.normal(0, 1, n) + 0.3 * np.sin(q) - 0.2 * np.cos(d)})
+    pdf = pdf.astype({"passer_player_name": str, "defteam": str})
+    m, effects = _direct_solve(pdf, 25.0)
+    got = {r["QB"]: r["adjusted_epa_per_play"] for r in opponent_adjusted_epa(spark.createDataFrame(pdf)).collect()}
+    assert len(got) == passers and max(abs(got[q] - m - a) for q, a in effects.items()) < 1e-6
+
+
 def test_adjusted_epa_of_no_rows_is_empty(spark):
     rows = _made_up_dropbacks(spark).limit(0)
     out = opponent_adjusted_epa(rows)

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from passlens import schemas
 from passlens.operators.quality import late_play_audit, plays_quality_report, split_bad_plays
+from passlens.plans import jobs
+from passlens.sources.tables import read_merged
 
 from edge_fixture import plays_df
 
@@ -76,6 +80,20 @@ def test_quarantine_reasons_in_order(spark):
     assert sorted(r["play_id"] for r in good.collect()) == [1, 6]
 
 
+def test_values_cut_by_a_type_change_are_set_aside(spark, scratch):
+    rows = [_row(spark, "g1", n, T0) for n in range(1, 5)]
+    # Made-up feed: flags arrive as fractions and weeks as decimals.
+    received = spark.createDataFrame(rows, schemas.PLAYS).withColumns({
+        "sack": F.when(F.col("play_id") == 2, 0.5).when(F.col("play_id") == 3, float("nan")).otherwise(1.0),
+        "week": (F.col("week") + F.when(F.col("play_id") == 4, 0.25).otherwise(0)).cast("decimal(10,2)"),
+    })
+    received.write.parquet(f"{scratch}/plays.parquet")
+    found = {r.play_id: r.reason for r in jobs.quarantine_bad_plays_job(spark, scratch).collect()}
+    assert found == {2: "flag", 4: "week"}
+    read = read_merged(spark, f"{scratch}/plays.parquet", schemas.PLAYS, lost="lost").orderBy("play_id").collect()
+    assert [r.sack for r in read] == [1, None, None, 1] and [r.lost for r in read] == [{}, {"sack": "0.5"}, {}, {"week": "1.25"}]
+
+
 def test_a_hot_group_of_copies(spark):
     from passlens.sources.curation import current_plays
 
