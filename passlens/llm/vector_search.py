@@ -23,7 +23,8 @@ from passlens.llm.tables import read_table, stored
 SCALE = 1024
 BITS = 6  # bits kept of each attribute in the slices
 DROPPED = 3  # low bits of a query's weights left to the exact step
-BLOCK_ROWS = 1 << 15
+BLOCK_ROWS = 1 << 12
+SPREAD = 1024  # most tasks that the blocks of one dimension are searched in
 QUERY_ROWS = 1 << 8
 _ONES = np.uint64(0xFFFFFFFFFFFFFFFF)
 _BLOCK = "dim int, n int, ids binary, codes binary, low binary, shift binary, slices binary"
@@ -202,7 +203,11 @@ def top_k(embeddings: DataFrame, queries: DataFrame, k: int = 10, scale: int = S
         asked.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.greatest(F.lit(1), F.lit(asked.count() // QUERY_ROWS))))
         .groupBy("query_dim", "part").agg(F.collect_list(F.struct("vec_id", "code")).alias("queries"))
     )
-    pairs = index.join(grouped, F.col("dim") == F.col("query_dim")).select("dim", "n", "ids", "codes", "shift", "slices", "queries")
+    # All vectors may have one dimension, so blocks are dealt to tasks by a salt, and the queries go to each.
+    salts = max(1, min(SPREAD, index.count()))
+    salted = index.withColumn("salt", F.pmod(F.xxhash64("ids"), F.lit(salts))).repartition(salts, "dim", "salt")
+    grouped = grouped.withColumn("query_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))).withColumn("query_salt", F.col("query_salt").cast("long"))
+    pairs = salted.join(grouped, (F.col("dim") == F.col("query_dim")) & (F.col("salt") == F.col("query_salt"))).select("dim", "n", "ids", "codes", "shift", "slices", "queries")
     best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("vec_id"))
     ranked = pairs.mapInArrow(ask, _HITS).withColumn("rank", F.row_number().over(best))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
