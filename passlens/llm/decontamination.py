@@ -177,6 +177,8 @@ class PassageIndex:
             keys, left = drawn.walk(copies, copy_starts)
             found[left] |= keys == drawn.keys[of[left]]
             c.repetitions.append(drawn)
+        if found.mean() < RECALL:
+            raise RuntimeError(f"sampling finds only {found.mean():.1%} of edited copies after {_MOST_REPETITIONS} repetitions")
 
     def _edited(self, item: np.ndarray, rng: np.random.Generator) -> np.ndarray:
         """A copy with as many random edits as are allowed."""

@@ -20,7 +20,7 @@ from passlens.llm.tables import read_table
 
 PROFILE = 400  # n-grams in a language's profile
 COMPARED = 300  # n-grams of a document that are compared
-SAMPLE = 8000  # expected number of labelled documents the profiles are learned from
+SAMPLE = 2000  # expected number of labelled documents a language's profile is learned from
 UNKNOWN = "und"
 _NO_LETTERS = re.compile(r"[\W\d_]+")
 _FOLDS, _HELD_OUT = 4, 2
@@ -35,6 +35,9 @@ def ngram_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """Distinct n-grams of a text, packed into integers, and their counts.
     Letters are lower-cased; everything else separates words."""
     words = _NO_LETTERS.sub(" ", (text or "").lower()).strip()
+    if not words.replace(" ", "a").isalpha():
+        # Signs such as ½ and ² count as parts of words above, but are no letters.
+        words = " ".join("".join(c if c.isalpha() else " " for c in words).split())
     if not words:
         return np.empty(0, np.int64), np.empty(0, np.int64)
     c = np.frombuffer(f" {words} ".encode("utf-32-le", "replace"), np.uint32).astype(np.int64)
@@ -45,11 +48,13 @@ def ngram_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
 def learn_profiles(labelled: DataFrame, sample: int = SAMPLE) -> pd.DataFrame:
     """``lang``, ``gram`` and ``rank`` of each language's ``PROFILE`` most
     frequent n-grams, learned from the rows of ``labelled`` (``text``,
-    ``lang``) or, when there are more, from about ``sample`` of them drawn
-    by a hash of the text."""
+    ``lang``) or, of a language with more, from about ``sample`` of them drawn
+    by a hash of the text. Copies of a text count once."""
     usable = labelled.where("text is not null and lang is not null")
-    part = min(1.0, sample / max(1, usable.count()))
-    drawn = usable.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(part * (1 << 30))).select("lang", "text")
+    # One row per language.
+    parts = usable.groupBy("lang").agg((F.least(F.lit(1.0), sample / F.count(F.lit(1))) * (1 << 30)).cast("long").alias("part"))
+    place = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
+    drawn = usable.select("lang", "text").join(F.broadcast(parts), "lang").where(place < F.col("part")).select("lang", "text").distinct()
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
