@@ -9,7 +9,6 @@ from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from passlens import schemas
 from passlens.operators import certainty, completion, identity, similarity, win_probability
