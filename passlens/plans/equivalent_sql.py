@@ -751,3 +751,77 @@ SAVED_SELECTIONS = " UNION ALL ".join(
         _selection("all_games", _ALL_GAMES, "completion_pct", "post_record", True),
     ]
 )
+
+RECONCILE_GAMES = (
+    "WITH "
+    + _CURRENT
+    + """,
+counted AS (SELECT game_id, count(*) AS plays FROM current_plays GROUP BY ALL),
+started AS (SELECT DISTINCT game_id, posteam FROM current_plays WHERE pass_attempt = 1 AND passer_player_name IS NOT NULL),
+games AS (
+  SELECT *, home_score IS NOT NULL AND away_score IS NOT NULL AS result,
+    CASE WHEN game_type = 'REG' THEN 'REG' ELSE 'POST' END AS season_type FROM schedules
+),
+placed AS (SELECT g.*, p.season AS play_season, p.week AS play_week, p.season_type AS play_type, p.posteam FROM games g JOIN current_plays p USING (game_id)),
+found AS (
+  SELECT game_id, 'no_plays' AS problem FROM games WHERE result AND game_id NOT IN (SELECT game_id FROM counted)
+  UNION ALL SELECT game_id, 'no_schedule' FROM counted WHERE game_id NOT IN (SELECT game_id FROM games)
+  UNION SELECT game_id, 'no_result' FROM placed WHERE NOT result
+  UNION SELECT game_id, 'week_differs' FROM placed WHERE play_season <> season OR play_week <> week
+  UNION SELECT game_id, 'type_differs' FROM placed WHERE play_type <> season_type
+  UNION SELECT game_id, 'team_unknown' FROM placed WHERE posteam NOT IN (home_team, away_team)
+  UNION SELECT game_id, 'no_starter' FROM placed g
+    WHERE NOT EXISTS (FROM started s WHERE s.game_id = g.game_id AND s.posteam = g.home_team)
+      OR NOT EXISTS (FROM started s WHERE s.game_id = g.game_id AND s.posteam = g.away_team)
+)
+SELECT game_id, problem, coalesce(plays, 0) AS plays FROM found LEFT JOIN counted USING (game_id)"""
+)
+
+COMEBACK_WINS = (
+    _WITH_RECORDS.rstrip()
+    + """,
+behind AS (
+  SELECT r.game_id, r.posteam, max(abs(c.score_differential)) AS points
+  FROM starter_results r JOIN current_plays p ON p.game_id = r.game_id AND p.qtr >= 4
+  JOIN (SELECT DISTINCT game_id, play_id, score_differential FROM play_context) c ON c.game_id = p.game_id AND c.play_id = p.play_id
+  WHERE CASE WHEN p.posteam = r.posteam THEN c.score_differential < 0 ELSE p.posteam IS NOT NULL AND c.score_differential > 0 END
+  GROUP BY ALL
+)
+SELECT season, season_type, QB, count(*) AS starts, sum(w)::BIGINT AS wins, count(points) AS behind_late,
+  count(points) FILTER (WHERE w = 1) AS comebacks, max(points) FILTER (WHERE w = 1) AS biggest_comeback
+FROM starter_results LEFT JOIN behind USING (game_id, posteam) GROUP BY ALL"""
+)
+
+PASSER_TARGETS = (
+    "WITH "
+    + _CURRENT
+    + """,
+described AS (
+  SELECT *, regexp_extract(' ' || "desc", ' pass( incomplete)? (short|deep) (left|middle|right) (to|intended for) ([^ ]+)', 5) AS word
+  FROM current_plays
+  WHERE (pass_attempt = 1 OR qb_scramble = 1) AND passer_player_name IS NOT NULL AND epa IS NOT NULL AND posteam IS NOT NULL
+),
+named AS (SELECT *, regexp_replace(regexp_replace(word, '^[0-9]+-', ''), '[.]$', '') AS target FROM described WHERE word <> '')
+SELECT season, passer_player_name AS QB, posteam AS Team, target, count(*) AS targets,
+  count(*) / sum(count(*)) OVER (PARTITION BY season, passer_player_name, posteam) AS target_share,
+  coalesce(sum(complete_pass), 0)::BIGINT AS completions, coalesce(sum(touchdown), 0)::BIGINT AS touchdowns,
+  coalesce(sum(interception), 0)::BIGINT AS interceptions, avg(epa) AS epa_per_target
+FROM named GROUP BY season, passer_player_name, posteam, target"""
+)
+
+
+def _published(view: str, query: str, value: str) -> str:
+    team, week = ("NULL", "week") if view == "weekly" else ("Team", "NULL")
+    return f"SELECT '{view}' AS view, season, QB, {team}::VARCHAR AS Team, {week}::INTEGER AS week, {value} AS value FROM ({query})"
+
+
+PUBLISH_DASHBOARD = " UNION ALL ".join(
+    [
+        _published("epa_rank", EPA_RANKING, "epa_per_play"),
+        _published("accuracy", ACCURACY_POINTS, "cpoe"),
+        _published("trend", SEASON_TREND, "value"),
+        _published("weekly", WEEKLY_STATS, "epa_per_play"),
+        _published("success_rank", SUCCESS_RANKING, "success_rate"),
+        _published("data", REPORT_TABLE, "epa_per_play"),
+    ]
+)

@@ -21,12 +21,15 @@ from passlens.operators import dropbacks as db
 from passlens.operators import (
     adjustment,
     certainty,
+    comebacks,
     completion,
     efficiency,
     identity,
     league,
     profiles,
+    projection,
     quality,
+    reconciliation,
     records,
     report,
     similarity,
@@ -35,7 +38,7 @@ from passlens.operators import (
     win_probability,
 )
 from passlens.operators.lookups import season_headshots, team_lookup
-from passlens.plans import refresh, restatement, workspace
+from passlens.plans import dashboard, refresh, restatement, workspace
 from passlens.plans.selections import Selection, saved_selections
 from passlens.plans.summary import ALL_SEASONS, DEFAULT_SEASONS, passer_summary
 from passlens.schemas import PLAYS, SUMMARY
@@ -369,6 +372,19 @@ def refresh_season_summaries_job(spark: SparkSession, tables_dir: str, run_id: s
     return refresh.refresh_season_summaries(spark, current, t.schedules(), t.rosters(), t.teams(), f"{out}/summaries")
 
 
+def publish_dashboard_job(
+    spark: SparkSession, tables_dir: str, run_id: str | None = None, curated_plays: str | None = None
+) -> DataFrame:
+    """Publish the tables behind all views of the dashboard together and
+    return their main figures as published. ``curated_plays`` names a curated
+    current-plays table to read instead of the deliveries in ``tables_dir``."""
+    out = workspace.job_dir(spark, "publish_dashboard", run_id)
+    t = Tables(spark, tables_dir)
+    current = read_season_table(spark, curated_plays) if curated_plays else current_plays_in_seasons(t.plays(), ALL_SEASONS)
+    dashboard.publish_dashboard(spark, current, t.schedules(), t.rosters(), t.teams(), out)
+    return dashboard.main_figures(dashboard.read_dashboard(spark, out))
+
+
 # --- streams -----------------------------------------------------------------
 
 
@@ -435,6 +451,11 @@ def passer_depth_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.passer_depth_profile(_dropbacks(spark, tables_dir))
 
 
+def passer_targets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whom every passer threw to, all seasons and game types."""
+    return profiles.passer_targets(_current(spark, tables_dir))
+
+
 def situational_efficiency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passer efficiency by game situation, regular season of all ten seasons."""
     return profiles.situational_efficiency(_regular_dropbacks(spark, tables_dir), _context(spark, tables_dir))
@@ -446,6 +467,11 @@ def metric_stability_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.metric_stability(_regular_dropbacks(spark, tables_dir))
 
 
+def next_season_projection_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every passer-season's projection for the season after, regular season
+    of all ten seasons."""
+    return projection.next_season_projection(_regular_dropbacks(spark, tables_dir))
+
 
 def model_cpoe_by_passer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Completion over expected per passer and season from a model fitted
@@ -475,6 +501,18 @@ def passer_win_probability_added_job(spark: SparkSession, tables_dir: str) -> Da
     return win_probability.passer_win_probability_added(current_plays(t.plays()), _context(spark, tables_dir), t.schedules())
 
 
+def comeback_wins_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of each starter's wins came after being behind late."""
+    t = Tables(spark, tables_dir)
+    return comebacks.comeback_wins(current_plays(t.plays()), _context(spark, tables_dir), t.schedules())
+
+
+def reconcile_games_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Games whose plays and schedule do not fit together."""
+    t = Tables(spark, tables_dir)
+    return reconciliation.reconcile_games(current_plays(t.plays()), t.schedules())
+
+
 SAVED_SELECTIONS = (
     Selection("recent", (2023, 2024, 2025)),
     Selection("playoffs", ALL_SEASONS, db.POSTSEASON, None, metric="success_rate", record_type="postseason"),

@@ -40,3 +40,9 @@ def mark(spark: SparkSession, path: str) -> None:
     """Make an empty file at ``path``."""
     fs, hpath = _fs_and_path(spark, path)
     fs.create(hpath, True).close()
+
+
+def names(spark: SparkSession, path: str) -> list[str]:
+    """The names of what lies directly in a folder; none if it is missing."""
+    fs, hpath = _fs_and_path(spark, path)
+    return sorted(f.getPath().getName() for f in fs.listStatus(hpath)) if fs.exists(hpath) else []

@@ -80,6 +80,10 @@ CASES = {
     "resolve_passer_ids_job": sql.RESOLVE_PASSER_IDS,
     "restated_passer_games_job": sql.RESTATED_PASSER_GAMES,
     "saved_selections_job": sql.SAVED_SELECTIONS,
+    "comeback_wins_job": sql.COMEBACK_WINS,
+    "passer_targets_job": sql.PASSER_TARGETS,
+    "publish_dashboard_job": sql.PUBLISH_DASHBOARD,
+    "reconcile_games_job": sql.RECONCILE_GAMES,
 }
 
 
@@ -118,6 +122,10 @@ ODD_CASES = [
     "resolve_passer_ids_job",
     "restated_passer_games_job",
     "saved_selections_job",
+    "comeback_wins_job",
+    "passer_targets_job",
+    "publish_dashboard_job",
+    "reconcile_games_job",
 ]
 
 
