@@ -19,6 +19,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -32,9 +33,9 @@ _START = 0  # stands before the first word of every text
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 # A bigram's hash has 48 bits, which tell the few million of a bucket apart.
 _PAIR_BITS = np.uint64((1 << 48) - 1)
-_BLOCK = "block long, ids array<long>, sizes binary, marked binary, words long, at binary, hashes binary, homes binary, in_target long, in_all long"
+_BLOCK = "block long, ids array<long>, sizes binary, words long, at binary, hashes binary, homes binary"
 _PACKET = "bucket long, block long, n_grams long, grams binary, chosen binary, n binary"
-_ANSWER = "bucket long, block long, n_grams long, chosen binary, n binary, new_words long"
+_ANSWER = "bucket long, block long, n_grams long, chosen binary, n binary, vocabulary long, in_target long, in_all long"
 _SCORES = "doc_id long, n_words long, target_loss double, background_loss double"
 
 
@@ -104,33 +105,32 @@ def _row_of(batch: pa.RecordBatch | pa.Table, i: int) -> tuple[np.ndarray, np.nd
 
 
 def text_blocks(texts: DataFrame, buckets: int) -> DataFrame:
-    """``texts`` (``doc_id``, ``text``, ``chosen``) in blocks, as numbered words."""
+    """``texts`` (``doc_id``, ``text``) in blocks, as numbered words."""
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
-            text, chosen = batch.column("text").to_pylist(), batch.column("chosen").to_numpy(zero_copy_only=False)
+            text = batch.column("text").to_pylist()
             part = np.cumsum([len(t or "") for t in text]) // BLOCK_CHARS
             for low, high in ((np.searchsorted(part, p), np.searchsorted(part, p, "right")) for p in np.unique(part)):
-                found, marked = number_words(text[low:high], buckets), chosen[low:high].astype(bool)
-                each = found["sizes"] + (found["sizes"] > 0)
+                found = number_words(text[low:high], buckets)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([v], t) for v, t in (
                         (block, pa.int64()), (batch.column("doc_id")[low:high].to_pylist(), pa.list_(pa.int64())),
-                        (found["sizes"].tobytes(), pa.binary()), (marked.tobytes(), pa.binary()),
-                        (len(found["homes"]), pa.int64()), *((pack(found[c]), pa.binary()) for c in ("at", "hashes", "homes")),
-                        (int(each[marked].sum()), pa.int64()), (len(found["at"]), pa.int64()),
+                        (found["sizes"].tobytes(), pa.binary()), (len(found["homes"]), pa.int64()),
+                        *((pack(found[c]), pa.binary()) for c in ("at", "hashes", "homes")),
                     )],
-                    ["block", "ids", "sizes", "marked", "words", "at", "hashes", "homes", "in_target", "in_all"],
+                    ["block", "ids", "sizes", "words", "at", "hashes", "homes"],
                 )
                 block += 1
 
     return texts.mapInArrow(blocks, _BLOCK)
 
 
-def gram_packets(blocks: DataFrame, buckets: int) -> DataFrame:
+def gram_packets(blocks: DataFrame, chosen: DataFrame, buckets: int) -> DataFrame:
     """The distinct words and bigrams of every block with their counts in the
-    chosen texts and in all, one row for each of the block's buckets."""
+    texts of the ``chosen`` ids and in all, one row for each of the block's
+    buckets. Only ids are shuffled to find the chosen texts."""
 
     def packets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,7 +140,8 @@ def gram_packets(blocks: DataFrame, buckets: int) -> DataFrame:
                 single = unpack(batch.column("hashes")[i].as_py(), len(homes), np.uint64)
                 mixed = (single[heads] * _ODD + single[tails]) * _ODD
                 grams = np.concatenate((single, ((mixed ^ (mixed >> np.uint64(32))) & _PAIR_BITS) | np.uint64(1)))[order]
-                chosen = np.frombuffer(batch.column("marked")[i].as_py(), bool)
+                picked = pa.array(batch.column("picked")[i].as_py() or [], pa.int64())
+                chosen = pc.is_in(batch.column("ids")[i].values, value_set=picked).to_numpy(zero_copy_only=False)
                 used = sizes > 0
                 marked = np.repeat(chosen[used], sizes[used] + 1)
                 of_pairs = marked[~_starts(sizes)]
@@ -155,22 +156,25 @@ def gram_packets(blocks: DataFrame, buckets: int) -> DataFrame:
                     ["bucket", "block", "n_grams", "grams", "chosen", "n"],
                 )
 
-    return blocks.select("block", "sizes", "marked", "words", "at", "hashes", "homes").mapInArrow(packets, _PACKET)
+    ids = chosen.select(F.col("doc_id").cast("long")).where("doc_id is not null").distinct()
+    picked = blocks.select("block", F.explode("ids").alias("doc_id")).join(ids, "doc_id").groupBy("block").agg(F.collect_set("doc_id").alias("picked"))
+    return blocks.join(picked, "block", "left").mapInArrow(packets, _PACKET)
 
 
 def add_up(packets: pa.Table) -> pa.Table:
     """The counts of a bucket's words and bigrams over all blocks, for each
     block in the order it listed them. The first row tells how many distinct
-    words (even hashes) the bucket has."""
+    words (even hashes) the bucket has, and how often they occur."""
     sizes = packets.column("n_grams").to_pylist()
     read = lambda name, kind: np.concatenate([unpack(d.as_py(), n, kind) for d, n in zip(packets.column(name), sizes)])
     grams, which = np.unique(read("grams", np.uint64), return_inverse=True)
     ends = np.cumsum(sizes)[:-1]
-    total = lambda name: np.bincount(which, read(name, np.uint32), len(grams)).astype(np.int64)[which]
-    back = {name: pa.array([pack(part) for part in np.split(total(name), ends)], pa.binary()) for name in ("chosen", "n")}
-    words = np.zeros(len(sizes), np.int64)
-    words[0] = np.count_nonzero(grams % np.uint64(2) == 0)
-    return pa.table({c: packets.column(c) for c in ("bucket", "block", "n_grams")} | back | {"new_words": words})
+    total = {name: np.bincount(which, read(name, np.uint32), len(grams)).astype(np.int64) for name in ("chosen", "n")}
+    back = {name: pa.array([pack(part) for part in np.split(n[which], ends)], pa.binary()) for name, n in total.items()}
+    word = grams % np.uint64(2) == 0
+    sums = {"vocabulary": word.sum(), "in_target": total["chosen"][word].sum(), "in_all": total["n"][word].sum()}
+    first = {name: np.append(np.int64(n), np.zeros(len(sizes) - 1, np.int64)) for name, n in sums.items()}
+    return pa.table({c: packets.column(c) for c in ("bucket", "block", "n_grams")} | back | first)
 
 
 def losses(pairs: np.ndarray, heads: np.ndarray, tails: np.ndarray, words: int, vocabulary: int) -> np.ndarray:
@@ -188,15 +192,12 @@ def score_documents(documents: DataFrame, chosen: DataFrame) -> DataFrame:
     Texts without words, missing ones included, have no losses and no score.
     If nothing is chosen, the target model knows only that all words are
     alike."""
-    mark = chosen.where("doc_id is not null").select(F.col("doc_id").cast("long")).distinct().withColumn("mark", F.lit(True))
     chars = documents.agg(F.sum(F.length("text"))).first()[0] or 0
     buckets = chars // BLOCK_CHARS + 1
-    texts = documents.select(F.col("doc_id").cast("long"), "text").join(mark, "doc_id", "left")
-    blocks = stored(text_blocks(texts.select("doc_id", "text", F.coalesce("mark", F.lit(False)).alias("chosen")), buckets), "word-blocks")
-    answers = stored(gram_packets(blocks, buckets).groupBy("bucket").applyInArrow(add_up, _ANSWER), "word-counts")
-    vocabulary = int(answers.agg(F.sum("new_words")).first()[0] or 0)
-    sums = blocks.agg(F.sum("in_target"), F.sum("in_all")).first()
-    in_target, in_all = (int(t or 0) for t in sums)
+    blocks = stored(text_blocks(documents.select(F.col("doc_id").cast("long"), "text"), buckets), "word-blocks")
+    answers = stored(gram_packets(blocks, chosen, buckets).groupBy("bucket").applyInArrow(add_up, _ANSWER), "word-counts")
+    totals = answers.agg(F.sum("vocabulary"), F.sum("in_target"), F.sum("in_all")).first()
+    vocabulary, in_target, in_all = (int(t or 0) for t in totals)
 
     def score(block: pa.Table, counts: pa.Table) -> pa.Table:
         sizes, at, homes = _row_of(block, 0)
@@ -213,7 +214,7 @@ def score_documents(documents: DataFrame, chosen: DataFrame) -> DataFrame:
         return pa.table(dict(zip(("doc_id", "n_words", "target_loss", "background_loss"), columns, strict=True)))
 
     texts_of = blocks.select(F.col("block").alias("own"), "ids", "sizes", "words", "at", "homes")
-    scored = texts_of.groupBy("own").cogroup(answers.drop("new_words").groupBy("block")).applyInArrow(score, _SCORES)
+    scored = texts_of.groupBy("own").cogroup(answers.select("bucket", "block", "n_grams", "chosen", "n").groupBy("block")).applyInArrow(score, _SCORES)
     return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
