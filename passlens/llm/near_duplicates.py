@@ -278,7 +278,8 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     # Many keys have the same members; one of them is enough.
     groups = stored(groups.where("rows > 1").groupBy("rows", "size", "first", "sum").agg(F.min("key").alias("key")).drop("sum"), "shingle-groups")
     members = stored(keyed.join(groups.select("key"), "key"), "shingle-members")
-    candidates = members.select(F.col("node").alias("doc_id")).distinct()
+    # Written out first, so that Spark knows how few ids these are before it moves any text.
+    candidates = stored(members.select(F.col("node").alias("doc_id")).distinct(), "shingle-candidates")
     texts = stored(documents.select(F.col("doc_id").cast("long"), "text").join(candidates, "doc_id", "left_semi").distinct(), "shingle-texts")
 
     first = stored(_first_members(groups, members), "shingle-trees")
