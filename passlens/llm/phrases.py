@@ -26,7 +26,7 @@ from passlens.llm.tables import read_table, stored
 
 LONGEST = 5  # words of a phrase
 CHUNK = 4 << 20  # bytes of text worked on at once; a longer text is worked on alone
-HELD = 300_000  # words that a task holds before it passes their counts on
+HELD = 300_000  # words or phrases that a task holds before it passes their counts on
 BLOCK = 256  # keys passed on in one row
 PART_MASS = 1 << 28  # occurrences that one hash partition should have at most
 FILTER_BITS = 1 << 28  # of the largest filter sent to the tasks, 32 MB
@@ -231,17 +231,26 @@ def candidate_keys(texts: DataFrame, known: int, frequent: DataFrame, least: int
 
 
 def _phrase_counts(bits: np.ndarray) -> Callable:
-    """Counts of the candidates by their text."""
+    """Counts of the candidates by their text, added up within each task."""
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: defaultdict[tuple[str, int], Counter] = defaultdict(Counter)
+
+        def rows() -> Iterator[pa.RecordBatch]:
+            for (lang, n), phrases in found.items():
+                yield _phrase_rows(lang, [*phrases], [*phrases.values()], [n] * len(phrases))
+            found.clear()
+
         for lang, words, codes in _chunks(batches):
             inside = codes != 0
             for n in range(2, LONGEST + 1):
                 at = in_filter(bits, sequence_keys(lang, codes, n))
                 for k in range(n):
                     at &= inside[k : len(at) + k]
-                found = Counter(b" ".join(words[i : i + n]) for i in np.flatnonzero(at).tolist())
-                yield _phrase_rows(lang, [*found], [*found.values()], [n] * len(found))
+                found[lang, n].update(b" ".join(words[i : i + n]) for i in np.flatnonzero(at).tolist())
+            if sum(map(len, found.values())) > HELD:
+                yield from rows()
+        yield from rows()
 
     return counted
 
