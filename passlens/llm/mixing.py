@@ -15,8 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from passlens.llm.positions import numbered
 from passlens.llm.tables import read_table
-from passlens.operators.ordering import with_position
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -87,11 +87,11 @@ def mix(
     )
     targets = source_targets(sized.select("source", "size"), weights, share, most)
     order = [F.col("source").asc_nulls_last(), F.col("size"), F.col("id"), F.col("content")]
-    placed = with_position(sized, order, "place", "bigint").withColumnRenamed("source", "of")
+    placed = numbered(sized, order, "place").withColumnRenamed("source", "of")
     each = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     offset = F.pmod(F.xxhash64(F.lit(seed), F.col("of")), F.lit(1 << 30)) / float(1 << 30)
     nth = F.col("place") - F.col("docs_before")
-    copies = F.floor(nth * each + offset) - F.floor((nth - 1) * each + offset)
+    copies = F.floor((nth + 1) * each + offset) - F.floor(nth * each + offset)
     return placed.join(targets, F.col("of").eqNullSafe(F.col("source"))).select(
         "row", "size", "source_size", F.col("target").cast("double"), copies.cast("long").alias("copies")
     )
