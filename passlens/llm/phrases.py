@@ -29,8 +29,10 @@ CHUNK = 4 << 20  # bytes of text worked on at once; a longer text is worked on a
 HELD = 300_000  # words or phrases that a task holds before it passes their counts on
 BLOCK = 256  # keys passed on in one row
 PART_MASS = 1 << 28  # occurrences that one hash partition should have at most
+TASK_MASS = 1 << 25  # words that a task counts candidates in at most, unless one file split has more
 FILTER_BITS = 1 << 28  # of the largest filter sent to the tasks, 32 MB
 NO_LANGUAGE = "und"
+COUNTED = "lang string, phrase string, key long, n long"
 BREAK = b"\n"
 ENDS = b".,;:!?\n\x0b\x0c\r"
 # A-Z become a-z, ends of pieces a line feed, and tabs a blank.
@@ -255,6 +257,18 @@ def _phrase_counts(bits: np.ndarray) -> Callable:
     return counted
 
 
+def candidate_counts(texts: DataFrame, candidates: DataFrame, mass: int) -> DataFrame:
+    """How often the sequences of ``candidates`` occur in ``texts``, which have
+    ``mass`` words: ``lang``, ``phrase``, its length as ``key`` and ``n``, one
+    row per phrase and task.
+
+    Frequent phrases occur nearly everywhere, so each task passes on a row for
+    most of them. Few tasks that read several splits of the text pass on far
+    fewer rows than one task per split."""
+    tasks = max(texts.sparkSession.sparkContext.defaultParallelism, mass // TASK_MASS)
+    return texts.coalesce(tasks).mapInArrow(_phrase_counts(key_filter(candidates)), COUNTED)
+
+
 def frequent_sequences(documents: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     """``lang``, ``phrase``, ``length`` and ``n`` of every sequence of up to
     five words that occurs ``least`` times, and the words of each language."""
@@ -262,8 +276,7 @@ def frequent_sequences(documents: DataFrame, least: int) -> tuple[DataFrame, Dat
     texts = documents.where("text <> ''").select(
         F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), F.col("text").cast("binary").alias("text")
     )
-    row = "lang string, phrase string, key long, n long"
-    counted = texts.mapInArrow(_word_counts, row).groupBy("lang", "phrase", "key").agg(F.sum("n").alias("n"))
+    counted = texts.mapInArrow(_word_counts, COUNTED).groupBy("lang", "phrase", "key").agg(F.sum("n").alias("n"))
     words = stored(counted.where((F.col("n") >= least) | F.col("phrase").isNull()), "phrase_words")
     totals = words.where("phrase is null").select("lang", F.col("n").alias("total"))
     single = words.where("phrase is not null")
@@ -271,7 +284,7 @@ def frequent_sequences(documents: DataFrame, least: int) -> tuple[DataFrame, Dat
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), mass // PART_MASS)
     pairs = candidate_keys(texts, 1, single, least, parts)
     longer = candidate_keys(texts, 2, pairs, least, parts)
-    found = texts.mapInArrow(_phrase_counts(key_filter(pairs.union(longer))), row)
+    found = candidate_counts(texts, pairs.union(longer), mass)
     phrases = found.groupBy("lang", "phrase", F.col("key").cast("int").alias("length")).agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     every = single.select("lang", "phrase", F.lit(1).alias("length"), "n").union(phrases)
     return stored(every, "frequent_sequences"), totals

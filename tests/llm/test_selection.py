@@ -114,6 +114,15 @@ def test_phrases_equal_plain_counting(documents, monkeypatch, least, most):
     assert len(expected) > 20 and sorted(map(tuple, found)) == sorted(expected)
 
 
+def test_tasks_pass_on_a_phrase_once_for_many_splits(spark):
+    codes = phrases._Codes()
+    key = phrases.sequence_keys("en", np.array([codes[b"river"], codes[b"cloud"]], np.uint64), 2).view(np.int64)
+    texts = spark.range(0, 100, 1, 100).select(F.lit("en").alias("lang"), F.lit("river cloud").cast("binary").alias("text"))
+    rows = phrases.candidate_counts(texts, spark.createDataFrame([(int(key[0]),)], "key long"), 200).collect()
+    assert {(r.phrase, r.key) for r in rows} == {("river cloud", 2)} and sum(r.n for r in rows) == 100
+    assert len(rows) <= spark.sparkContext.defaultParallelism
+
+
 def test_scores_stay_exact_beyond_64_bits(spark, monkeypatch):
     counts = [("en", "a", 1, 3 * 10**12 + 1), ("en", "b", 1, 10**12 + 7), ("en", "a b", 2, 10**11 + 3)]
     tables = spark.createDataFrame(counts, "lang string, phrase string, length int, n long"), spark.createDataFrame([("en", 10**13 + 9)], "lang string, total long")
