@@ -99,19 +99,18 @@ def _solve(cells: DataFrame, lam: float, tol: float = TOLERANCE, most: int = MOS
         back = _faced(cells, defenses, "p", small).groupBy("defteam").agg(F.sum(F.col("n") * share).alias("_back"))
         kp = F.col("n_t") * F.lit(p0) + (F.col("n_t") + F.lit(lam)) * F.col("p") - F.col("_back")
         step = materialize(back.join(F.broadcast(defenses) if small else defenses, "defteam").withColumn("kp", kp))
-        # One pass gives all sums that the step and its outcome need.
-        scaled = F.col("kp") / F.col("diag")
         sums = step.agg(*[F.sum(c).alias(name) for name, c in {
             "np": F.col("n_t") * F.col("p"), "back": F.col("_back"), "pk": F.col("p") * F.col("kp"),
-            "rr": F.col("r") * F.col("r"), "rk": F.col("r") * F.col("kp"), "kk": F.col("kp") * F.col("kp"),
-            "rz": F.col("r") * F.col("r") / F.col("diag"), "rkz": F.col("r") * scaled, "kkz": F.col("kp") * scaled,
         }.items()]).first()
         kp0 = total * p0 + sums["np"] - sums["back"]
         alpha = rz / (p0 * kp0 + sums["pk"])
         x0, r0 = x0 + alpha * p0, r0 - alpha * kp0
         moved = step.withColumns({"x": F.col("x") + alpha * F.col("p"), "r": F.col("r") - alpha * F.col("kp")})
-        left = sums["rr"] - 2 * alpha * sums["rk"] + alpha * alpha * sums["kk"] + r0 * r0
-        new = sums["rz"] - 2 * alpha * sums["rkz"] + alpha * alpha * sums["kkz"] + r0 * r0 / diag
+        # These sums are taken from the new remainder itself. Derived from the old
+        # ones by subtraction, they would be mere rounding errors after a step that
+        # nearly solves the system, and spoil the next direction.
+        sums = moved.agg(F.sum(F.col("r") * F.col("r")).alias("rr"), F.sum(F.col("r") * F.col("r") / F.col("diag")).alias("rz")).first()
+        left, new = sums["rr"] + r0 * r0, sums["rz"] + r0 * r0 / diag
         p0 = r0 / diag + new / rz * p0
         defenses = moved.select("defteam", "n_t", "diag", "x", "r", (F.col("r") / F.col("diag") + new / rz * F.col("p")).alias("p"))
         rz = new
